@@ -1,0 +1,38 @@
+"""Joins against lookup and dimension tables.
+
+A side is broadcast only after a bounded check of its size: ``limit(n + 1)``
+reads at most n + 1 rows, so the check costs the same on a tiny lookup and on
+a 100 TB table.  Bigger sides fall back to a shuffle join, where adaptive
+query execution splits skewed partitions of the large side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be shipped to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def lookup_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str] | object,
+    how: str = "left",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``left`` to a lookup ``right``, broadcasting ``right`` when small."""
+    return left.join(maybe_broadcast(right, max_rows), on, how)
