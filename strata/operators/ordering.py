@@ -59,3 +59,23 @@ def number_rows_within(df: DataFrame, group_col: str, index_col: str = "row_inde
     joined = local.join(maybe_broadcast(offsets), [group_col, "_file", "_chunk"], "inner")
     out_cols = [c for c in df.columns]
     return joined.select(*out_cols, (F.col("_offset") + F.col("_local")).cast("bigint").alias(index_col))
+
+
+def rank_rows(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, 3, ... in ``order`` without a one-task window.
+
+    Rows are range-partitioned by ``order`` and materialized once with their
+    partition number (a checkpoint in the shared folder fixes the ranges).
+    Each partition is numbered locally, and a prefix sum over the per-partition
+    counts -- one row per partition -- supplies the offsets.  ``order`` must
+    be a total order (end it with a unique column) for a deterministic rank.
+    """
+    parted = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    w_prefix = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_prefix), F.lit(0))).drop("_n")
+    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    ranked = local.join(maybe_broadcast(offsets), "_part")
+    return ranked.select(
+        (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col), *[F.col(c) for c in df.columns]
+    )
