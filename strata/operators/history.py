@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import maybe_broadcast
 from strata.operators.latest import latest_per_key
-from strata.sinks.tables import commit, current
+from strata.sinks.tables import commit, current_version
 
 
 def history(
@@ -80,6 +80,17 @@ def apply_batch(
     columns: Sequence[str],
     ts: str = "created_at",
     arrival: str = "_arrival",
-) -> str:
-    """Merge a batch into the versioned history table at ``root``."""
-    return commit(merge_history(current(spark, root), batch, key, columns, ts, arrival), root)
+    stored: tuple[int, str] | None = None,
+) -> tuple[int, str]:
+    """Merge a batch into the versioned history table at ``root``.
+
+    ``stored`` is the current (version, path) when the caller tracks it, which
+    saves reading the version log in a loop over batches.  Returns the new
+    (version, path).
+    """
+    if stored is None:
+        number, path = current_version(spark, root)
+    else:
+        number, path = stored
+    existing = spark.read.parquet(path) if path else None
+    return commit(merge_history(existing, batch, key, columns, ts, arrival), root, after=number)

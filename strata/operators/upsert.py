@@ -45,8 +45,8 @@ def upsert(
     batch: DataFrame,
     key: str,
     order: Sequence[str | Column],
-) -> str:
+) -> tuple[int, str]:
     """Merge ``batch`` into the versioned table at ``root``; returns the new
-    version's path."""
+    version's number and path."""
     stored = current(spark, root)
     return commit(merge_latest(stored, batch, key, order), root)

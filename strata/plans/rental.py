@@ -40,7 +40,7 @@ from strata.sinks.tables import append, commit, current, table_exists
 from strata.workspace import run_dir, table_path
 
 KEYS = {"hosts": "host_id", "listings": "listing_id", "bookings": "booking_id"}
-LATEST = [F.col("created_at"), F.col("_arrival")]
+LATEST = ["created_at", "_arrival"]
 
 # Response-rate bands (percent) and nightly-price bands; upper bounds exclusive.
 RESPONSE_BANDS = [(50, "low"), (90, "medium")]
@@ -477,27 +477,31 @@ def batch_names(staging: DataFrame, batch_col: str = "source_file") -> list[str]
 
 
 def run_dim_hosts_batch_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge host files one at a time into the stored host history."""
+    """Merge host files one at a time into the stored host history, writing
+    the history after each file."""
     staging = staging_of(spark, sf_dir, "hosts")
     root = run_dir(spark, "dim_hosts_replay")
+    state = (0, None)
     for name in batch_names(staging):
-        apply_history_batch(spark, root, staging.filter(F.col("source_file") == name), "host_id",
-                            SNAPSHOT_COLUMNS["hosts"])
-    return current(spark, root).select("host_id", "valid_from", "valid_to", "is_current", *SNAPSHOT_COLUMNS["hosts"])
+        batch = staging.filter(F.col("source_file") == name)
+        state = apply_history_batch(spark, root, batch, "host_id", SNAPSHOT_COLUMNS["hosts"], stored=state)
+    return spark.read.parquet(state[1]).select(
+        "host_id", "valid_from", "valid_to", "is_current", *SNAPSHOT_COLUMNS["hosts"]
+    )
 
 
 def run_silver_bookings_batch_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert booking files into silver one at a time, writing after each."""
     staging = staging_of(spark, sf_dir, "bookings")
     root = run_dir(spark, "silver_bookings_replay")
-    stored = None
+    number, path = 0, None
     for name in batch_names(staging):
         batch = clean_bookings(staging.filter(F.col("source_file") == name)).select(
             *SILVER_COLUMNS["bookings"], "_arrival"
         )
-        commit(merge_latest(stored, batch, "booking_id", LATEST), root)
-        stored = current(spark, root)
-    return public(stored).select(*SILVER_COLUMNS["bookings"])
+        stored = spark.read.parquet(path) if path else None
+        number, path = commit(merge_latest(stored, batch, "booking_id", LATEST), root, after=number)
+    return public(spark.read.parquet(path)).select(*SILVER_COLUMNS["bookings"])
 
 
 def full_refresh_bookings(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:

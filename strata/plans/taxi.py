@@ -446,3 +446,20 @@ TAXI_TRIP_DEDUP_SQL = f"""
 with t as ({TYPED_TRIPS_SQL})
 select *, count(*) as copies from t group by all
 """
+
+TRIPS_CSV_WRITE_GZIP_SQL = f"""
+select vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id, total_amount, source_file
+from ({TYPED_TRIPS_SQL})
+"""
+
+TAXI_TRIPS_DATABASE_COPY_SQL = f"""
+select vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, pu_location_id, do_location_id,
+       total_amount, source_file
+from ({TYPED_TRIPS_SQL})
+"""
+
+TAXI_TRIPS_CLUSTERED_SQL = f"""
+select cast(tpep_pickup_datetime as date) as pickup_date, pu_location_id, tpep_pickup_datetime, do_location_id,
+       total_amount, source_file
+from ({TYPED_TRIPS_SQL})
+"""

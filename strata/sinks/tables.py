@@ -101,19 +101,21 @@ def current(spark: SparkSession, root: str, schema: T.StructType | None = None)
     return read_table(spark, path, schema)
 
 
-def commit(df: DataFrame, root: str, **write_options) -> str:
+def commit(df: DataFrame, root: str, after: int | None = None, **write_options) -> tuple[int, str]:
     """Write ``df`` as the next version of the table at ``root``.
 
     The data lands in a fresh folder first; the version becomes visible only
     when its one-row entry is appended to the version log, so a crash midway
-    leaves the previous version current.
+    leaves the previous version current.  ``after`` is the current version
+    number when the caller already knows it (saves reading the log).
+    Returns (new version number, data path).
     """
     spark = df.sparkSession
-    number, _ = current_version(spark, root)
+    number = after if after is not None else current_version(spark, root)[0]
     path = f"{root}/v{number + 1:06d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     for k, v in write_options.items():
         writer = writer.option(k, v)
     writer.parquet(path)
     spark.createDataFrame([(number + 1, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
-    return path
+    return number + 1, path
