@@ -78,3 +78,16 @@ def tag_bands(value: str | Column, bounds: Sequence[tuple[object, str]], top: st
     if expr is None:
         return F.when(value.isNotNull(), F.lit(top))
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(top)))
+
+
+def wallclock_literal(value) -> Column:
+    """A literal that keeps a Python datetime as zone-free wall-clock time.
+
+    ``F.lit`` on a naive datetime makes a zoned timestamp, which shifts when
+    the session time zone differs from the machine's.
+    """
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.columns import wallclock_literal
+
 from strata.operators.joins import maybe_broadcast
 from strata.sinks.tables import append, table_exists
 
@@ -41,7 +43,7 @@ def newer_than(df: DataFrame, ts: str, mark) -> DataFrame:
     """Rows strictly later than ``mark``; every row when there is no mark."""
     if mark is None:
         return df
-    return df.filter(F.col(ts) > F.lit(mark))
+    return df.filter(F.col(ts) > wallclock_literal(mark))
 
 
 def append_newer(spark: SparkSession, batch: DataFrame, target: str, ts: str = "created_at") -> int:
@@ -81,7 +83,7 @@ def replay_batches(
     before = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     running = F.max("_batch_max").over(before)
     if initial_mark is not None:
-        running = F.greatest(running, F.lit(initial_mark))
+        running = F.greatest(running, wallclock_literal(initial_mark))
     marks = per_batch.select(batch_col, running.alias("_mark"))
     joined = df.join(maybe_broadcast(marks), batch_col, "left")
     kept = joined.filter(F.col("_mark").isNull() | (F.col(ts) > F.col("_mark")))

@@ -27,7 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import month_start, multiply, standard_status, tag_bands, trim_ws
+from strata.functions.columns import (
+    month_start,
+    multiply,
+    standard_status,
+    tag_bands,
+    trim_ws,
+    wallclock_literal,
+)
 from strata.operators.history import apply_batch as apply_history_batch
 from strata.operators.history import history
 from strata.operators.incremental import replay_batches, store_mark, stored_mark
@@ -254,7 +261,7 @@ class Warehouse:
         bronze = self.spark.read.parquet(self.path(f"bronze_{kind}"))
         root = self.path(f"silver_{kind}")
         mark = stored_mark(self.spark, root)
-        incoming = bronze if mark is None else bronze.filter(F.col("created_at") > F.lit(mark))
+        incoming = bronze if mark is None else bronze.filter(F.col("created_at") > wallclock_literal(mark))
         stored = current(self.spark, root)
         cleaned = CLEANERS[kind](incoming).select(*SILVER_COLUMNS[kind], "_arrival")
         commit(merge_latest(stored, cleaned, KEYS[kind], LATEST), root)
