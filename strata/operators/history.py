@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import maybe_broadcast
 from strata.operators.latest import latest_per_key
 from strata.sinks.tables import commit, current_version
 
@@ -63,7 +62,7 @@ def merge_history(
     if stored is None:
         return history(batch, key, columns, ts, arrival)
     incoming = batch.filter(F.col(ts).isNotNull()).select(key, ts, *columns, arrival)
-    keys = maybe_broadcast(incoming.select(key).distinct())
+    keys = incoming.select(key).distinct()
     untouched = stored.join(keys, key, "left_anti")
     as_rows = stored.join(keys, key, "left_semi").select(
         key, F.col("valid_from").alias(ts), *columns, arrival

@@ -1,9 +1,16 @@
 """Joins against lookup and dimension tables.
 
-A side is broadcast only after a bounded check of its size: ``limit(n + 1)``
-reads at most n + 1 rows, so the check costs the same on a tiny lookup and on
-a 100 TB table.  Bigger sides fall back to a shuffle join, where adaptive
-query execution splits skewed partitions of the large side.
+Two ways to broadcast a side, both behind a size check:
+
+* stored lookups and metadata-sized tables (one row per file, chunk or
+  partition) go through ``maybe_broadcast``: ``limit(n + 1)`` reads at most
+  n + 1 rows, so the check costs the same on a tiny lookup and on a 100 TB
+  table, and a side over the limit falls back to a shuffle join;
+* computed, data-sized sides (latest rows per key, distinct keys) are left to
+  adaptive query execution, which measures the side after its shuffle and
+  switches to a broadcast join only when it is under
+  ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it keeps the
+  shuffle join and splits skewed partitions of the large side.
 """
 
 from __future__ import annotations

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import maybe_broadcast
 
 
 def repeated_values(df: DataFrame, column: str, count_col: str = "rows") -> DataFrame:
@@ -40,13 +39,14 @@ def primary_key_breaks(df: DataFrame, keys: str | Sequence[str], count_col: str
 def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None) -> DataFrame:
     """Child rows whose non-NULL ``fk`` matches no parent key.
 
-    The parent's distinct keys are broadcast when proven small; otherwise the
-    anti-join shuffles both sides on the key.
+    The parent's distinct keys are an aggregate whose size is known only at
+    run time; adaptive execution broadcasts them when small and otherwise
+    shuffles both sides on the key (splitting skewed child keys).
     """
     pk = pk or fk
     parent_keys = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
     return child.filter(F.col(fk).isNotNull()).join(
-        maybe_broadcast(parent_keys), F.col(fk) == F.col("_pk"), "left_anti"
+        parent_keys, F.col(fk) == F.col("_pk"), "left_anti"
     )
 
 

@@ -3,8 +3,10 @@
 Parquet files are immutable and the built-in catalog has no ``MERGE``, so a
 merge writes the next version of the table: rows whose key does not occur in
 the batch pass through an anti-join untouched, and only the keys present in
-the batch are re-decided (latest row wins).  The batch's key set is broadcast
-when it is proven small, otherwise both joins shuffle on the key.
+the batch are re-decided (latest row wins).  The batch's key set is computed,
+so its size is known only at run time: adaptive execution turns the key joins
+into broadcast joins when the batch is small and shuffles on the key
+otherwise.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from strata.operators.joins import maybe_broadcast
 from strata.operators.latest import latest_per_key
 from strata.sinks.tables import commit, current
 
@@ -32,7 +33,7 @@ def merge_latest(
     batch_latest = latest_per_key(batch, key, order)
     if stored is None:
         return batch_latest
-    keys = maybe_broadcast(batch_latest.select(key))
+    keys = batch_latest.select(key)
     untouched = stored.join(keys, key, "left_anti")
     touched = stored.join(keys, key, "left_semi").select(*batch_latest.columns)
     decided = latest_per_key(touched.unionByName(batch_latest), key, order)

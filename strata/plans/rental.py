@@ -38,7 +38,6 @@ from strata.functions.columns import (
 from strata.operators.history import apply_batch as apply_history_batch
 from strata.operators.history import history
 from strata.operators.incremental import replay_batches, store_mark, stored_mark
-from strata.operators.joins import maybe_broadcast
 from strata.operators.latest import arrival_order, latest_per_key
 from strata.operators.ordering import rank_rows
 from strata.operators.quality import null_rows, orphans, repeated_values
@@ -186,9 +185,10 @@ def one_big_table(bookings: DataFrame, dims: dict[str, DataFrame], joins: list[J
     """Fold the list of left joins over the silver bookings.
 
     Right-hand keys are unique (silver keeps one row per key), so the result
-    has one row per booking.  Each dimension is broadcast when proven small;
-    otherwise the join shuffles and adaptive execution splits skewed keys
-    (one listing may hold a large share of all bookings).
+    has one row per booking.  The dimensions are computed (latest row per
+    key), so adaptive execution decides at run time: a small dimension is
+    broadcast, a large one is joined by shuffle with skewed keys split (one
+    listing may hold a large share of all bookings).
     """
     wide = bookings.select(*BOOKING_OBT_COLUMNS, F.col("created_at").alias("booking_created_at"))
     for step in joins:
@@ -196,7 +196,7 @@ def one_big_table(bookings: DataFrame, dims: dict[str, DataFrame], joins: list[J
             F.col(c).alias(f"{step.prefix}{c}" if c == "created_at" else c) for c in step.columns
         ]
         right = dims[step.table].select(F.col(step.right_key).alias("_rk"), *cols)
-        wide = wide.join(maybe_broadcast(right), F.col(step.left_key) == F.col("_rk"), "left").drop("_rk")
+        wide = wide.join(right, F.col(step.left_key) == F.col("_rk"), "left").drop("_rk")
     return wide
 
 
@@ -452,14 +452,26 @@ def _built_warehouse(spark: SparkSession, sf_dir: str, name: str) -> Warehouse:
     return wh
 
 
+def write_gold(spark: SparkSession, sf_dir: str, root: str) -> tuple[str, str]:
+    """Write the wide table and the fact table from the lazy layer chain.
+
+    Staging to silver stays one optimized plan (no intermediate tables); the
+    wide table is written once and the fact table is derived from it.
+    """
+    obt_path, fact_path = f"{root}/gold_obt", f"{root}/gold_fact"
+    gold_obt_layer(spark, sf_dir).write.parquet(obt_path)
+    booking_fact(spark.read.parquet(obt_path)).write.parquet(fact_path)
+    return obt_path, fact_path
+
+
 def run_gold_obt(spark: SparkSession, sf_dir: str) -> DataFrame:
-    obt, _ = _built_warehouse(spark, sf_dir, "gold").build_gold()
-    return obt
+    obt_path, _ = write_gold(spark, sf_dir, run_dir(spark, "gold"))
+    return spark.read.parquet(obt_path)
 
 
 def run_gold_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, fact = _built_warehouse(spark, sf_dir, "gold").build_gold()
-    return fact
+    _, fact_path = write_gold(spark, sf_dir, run_dir(spark, "gold"))
+    return spark.read.parquet(fact_path)
 
 
 def _snapshot(kind: str):
