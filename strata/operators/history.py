@@ -1,5 +1,9 @@
 """Type 2 slowly changing dimensions (row history with validity intervals).
 
+Validity intervals come from a lead over (key, time) computed on range
+partitions, so a key with a huge number of versions does not end up in one
+task.
+
 A version is one (key, timestamp).  Repeated rows of a version collapse and
 differing rows of one version resolve to the later-arriving row.  Intervals
 are ``[valid_from, valid_to)`` with ``valid_to`` NULL for the current version.
@@ -11,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
+from strata.operators.ordering import next_within_key
 from strata.sinks.tables import commit, current_version
 
 
@@ -33,13 +38,12 @@ def history(
     versions = latest_per_key(
         rows.filter(F.col(ts).isNotNull()).select(key, ts, *columns, arrival), [key, ts], [arrival]
     )
-    w = Window.partitionBy(key).orderBy(ts)
-    valid_to = F.lead(ts).over(w)
-    return versions.select(
+    with_next = next_within_key(versions, key, ts, "valid_to")
+    return with_next.select(
         key,
         F.col(ts).alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         *columns,
         arrival,
     )

@@ -79,3 +79,40 @@ def rank_rows(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
     return ranked.select(
         (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col), *[F.col(c) for c in df.columns]
     )
+
+
+# Rows one key may have before its lead is computed on range partitions
+# instead of in a single window partition.
+HOT_KEY_ROWS = 1_000_000
+
+
+def next_within_key(
+    df: DataFrame, key: str, order_col: str, out_col: str, hot_key_rows: int | None = None
+) -> DataFrame:
+    """Add ``out_col``: the next ``order_col`` value of the same ``key``.
+
+    Equivalent to ``lead(order_col)`` over ``partitionBy(key).orderBy(order_col)``.
+    One aggregate first finds the largest key.  When every key is below
+    ``hot_key_rows`` the plain window is used.  Otherwise rows are range-
+    partitioned on (key, order_col), so a key holding a third of all rows is
+    spread over many partitions: each partition computes the lead locally and
+    a partition's last row of a key takes its successor from the head of the
+    next non-empty partition (one row per partition, broadcast).  ``(key,
+    order_col)`` must be unique.
+    """
+    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
+    if largest <= limit:
+        w = Window.partitionBy(key).orderBy(order_col)
+        return df.withColumn(out_col, F.lead(order_col).over(w))
+    ordered = [F.col(key).asc_nulls_first(), F.col(order_col).asc_nulls_first()]
+    parted = df.repartitionByRange(*ordered).withColumn("_part", F.spark_partition_id()).checkpoint()
+    heads = parted.groupBy("_part").agg(F.min(F.struct(F.col(key).alias("k"), F.col(order_col).alias("t"))).alias("_head"))
+    following = heads.select("_part", F.lead("_head").over(Window.orderBy("_part")).alias("_next_head"))
+    local = parted.withColumn(
+        "_lead", F.lead(order_col).over(Window.partitionBy("_part", key).orderBy(order_col))
+    )
+    joined = local.join(maybe_broadcast(following), "_part", "left")
+    crosses = F.col("_lead").isNull() & (F.col(key) == F.col("_next_head.k"))
+    value = F.when(crosses, F.col("_next_head.t")).otherwise(F.col("_lead"))
+    return joined.select(*[F.col(c) for c in df.columns], value.alias(out_col))

@@ -146,3 +146,18 @@ def test_rank_rows_is_dense_and_ordered(spark):
     assert [r["rank"] for r in got] == list(range(1, 101))
     keys = [(-r["rev"], r["id"]) for r in got]
     assert keys == sorted(keys)
+
+
+def test_next_within_key_matches_window_lead_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    rows = [(1, i) for i in range(300)] + [(k, i) for k in range(2, 40) for i in range(0, 9, 3)]
+    df = spark.createDataFrame(rows, "k long, t long").repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = rows_of(ordering.next_within_key(df, "k", "t", "nxt", hot_key_rows=50))
+        plain = rows_of(ordering.next_within_key(df, "k", "t", "nxt"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = rows_of(df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t"))))
+    assert got == expected == plain
