@@ -8,6 +8,7 @@ the append is a single job with no shuffle.
 
 from __future__ import annotations
 
+import csv
 import os
 from collections.abc import Sequence
 
@@ -106,18 +107,35 @@ def target_name(header: str) -> str:
     return TRIP_HEADER_ALIASES.get(low, low)
 
 
+def header_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
+    """The first line of every file, read in one job.
+
+    Only the split starting at byte 0 of each file is considered, and within
+    it the line read first (smallest ``monotonically_increasing_id``, which
+    grows in read order inside a task).  The result maps each file's full
+    path (as Spark names it) to its header; an empty file has no entry.
+    """
+    lines = (
+        spark.read.text(list(files))
+        .filter(F.col("_metadata.file_block_start") == 0)
+        .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("_seq"))
+    )
+    firsts = lines.groupBy("path").agg(F.min_by("value", "_seq").alias("header")).collect()
+    return {r["path"]: r["header"] for r in firsts}
+
+
 def read_trip_csvs_by_name(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Read trip CSV files whose headers and column order differ, by name.
 
-    Files are grouped by their header line; each layout is scanned once as
-    text, renamed to the table's names, and the layouts are combined with
+    Files are grouped by their header line (all headers are read in one
+    job); each layout is scanned once as text, renamed to the table's names, and the layouts are combined with
     ``unionByName`` (a column missing from a layout becomes NULL).  The file's
     base name becomes ``source_file`` unless the file carries one.
     """
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for path in files:
-        header = tuple(csv_reader(spark, header=True).load(path).columns)
-        layouts.setdefault(header, []).append(path)
+    for path, header in header_lines(spark, files).items():
+        names = tuple(next(csv.reader([header])))
+        layouts.setdefault(names, []).append(path)
     parts = []
     for header, paths in layouts.items():
         schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
