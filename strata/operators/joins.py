@@ -30,8 +30,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    """``df`` with a broadcast hint when its size is proven small, else unchanged.
+
+    The side is cached while it is checked, so when it is small the check's
+    work (often an aggregate) is reused by the join instead of recomputed.
+    """
+    df = df.cache()
+    if fits_broadcast(df, max_rows):
+        return F.broadcast(df)
+    df.unpersist()
+    return df
 
 
 def lookup_join(

@@ -129,10 +129,19 @@ def clean_bookings(rows: DataFrame) -> DataFrame:
 CLEANERS = {"hosts": clean_hosts, "listings": clean_listings, "bookings": clean_bookings}
 
 
-def silver(rows: DataFrame, kind: str) -> DataFrame:
+def silver(rows: DataFrame, kind: str, columns: list[str] | None = None) -> DataFrame:
     """One cleaned row per key: latest ``created_at`` (NULL lowest), then
-    latest arrival.  Keeps ``_arrival`` for later merges."""
-    cleaned = CLEANERS[kind](rows).select(*SILVER_COLUMNS[kind], "_arrival")
+    latest arrival.  Keeps ``_arrival`` for later merges.
+
+    ``columns`` limits the kept columns (the key and ``created_at`` always
+    stay): the winning row travels through the shuffle inside one struct,
+    which the optimizer cannot prune, so callers needing few columns say so.
+    """
+    keep = SILVER_COLUMNS[kind]
+    if columns is not None:
+        wanted = set(columns) | {KEYS[kind], "created_at"}
+        keep = [c for c in keep if c in wanted]
+    cleaned = CLEANERS[kind](rows).select(*keep, "_arrival")
     return latest_per_key(cleaned, KEYS[kind], LATEST)
 
 
@@ -190,7 +199,8 @@ def one_big_table(bookings: DataFrame, dims: dict[str, DataFrame], joins: list[J
     broadcast, a large one is joined by shuffle with skewed keys split (one
     listing may hold a large share of all bookings).
     """
-    wide = bookings.select(*BOOKING_OBT_COLUMNS, F.col("created_at").alias("booking_created_at"))
+    present = [c for c in BOOKING_OBT_COLUMNS if c in bookings.columns]
+    wide = bookings.select(*present, F.col("created_at").alias("booking_created_at"))
     for step in joins:
         cols = [
             F.col(c).alias(f"{step.prefix}{c}" if c == "created_at" else c) for c in step.columns
@@ -217,15 +227,39 @@ def booking_fact(obt: DataFrame) -> DataFrame:
 # --- lazy layer chain (for reports) ---------------------------------------------
 
 
-def silver_layer(spark: SparkSession, sf_dir: str, kind: str) -> DataFrame:
+def silver_layer(spark: SparkSession, sf_dir: str, kind: str, columns: list[str] | None = None) -> DataFrame:
     """Silver rows of ``kind`` computed from staging through bronze, lazily."""
     bronze = replay_batches(staging_of(spark, sf_dir, kind))
-    return silver(bronze, kind)
+    return silver(bronze, kind, columns)
+
 
+OBT_BOOKING_RENAMES = {"booking_created_at": "created_at"}
 
-def gold_obt_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    dims = {k: silver_layer(spark, sf_dir, k) for k in ("hosts", "listings")}
-    return one_big_table(silver_layer(spark, sf_dir, "bookings"), dims)
+
+def gold_obt_layer(spark: SparkSession, sf_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The wide table computed from staging, lazily.
+
+    With ``columns`` only those wide-table columns are produced: each silver
+    layer carries just what is asked for, and a join whose table contributes
+    nothing is left out (right-hand keys are unique, so a left join that adds
+    no column changes no row).
+    """
+    if columns is None:
+        dims = {k: silver_layer(spark, sf_dir, k) for k in ("hosts", "listings")}
+        return one_big_table(silver_layer(spark, sf_dir, "bookings"), dims)
+    wanted = set(columns)
+    steps = []
+    need_hosts = any(f"{OBT_JOINS[1].prefix}{c}" in wanted if c == "created_at" else c in wanted for c in OBT_JOINS[1].columns)
+    for i, step in enumerate(OBT_JOINS):
+        out = [c for c in step.columns if (f"{step.prefix}{c}" if c == "created_at" else c) in wanted]
+        if i == 0 and need_hosts and "host_id" not in out:
+            out.append("host_id")
+        if out:
+            steps.append(JoinStep(step.table, step.left_key, step.right_key, out, step.prefix))
+    dims = {s_.table: silver_layer(spark, sf_dir, s_.table, s_.columns) for s_ in steps}
+    booking_cols = [OBT_BOOKING_RENAMES.get(c, c) for c in columns if OBT_BOOKING_RENAMES.get(c, c) in SILVER_COLUMNS["bookings"]]
+    bookings = silver_layer(spark, sf_dir, "bookings", booking_cols + ["listing_id"])
+    return one_big_table(bookings, dims, steps).select(*columns)
 
 
 # --- persisted layers ---------------------------------------------------------------
@@ -551,19 +585,22 @@ def run_rental_warehouse_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_rental_host_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return host_revenue(gold_obt_layer(spark, sf_dir))
+    cols = ["host_id", "host_name", "nights_booked", "total_amount"]
+    return host_revenue(gold_obt_layer(spark, sf_dir, cols))
 
 
 def run_rental_listing_occupancy(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return listing_occupancy(gold_obt_layer(spark, sf_dir))
+    cols = ["listing_id", "booking_date", "booking_status", "nights_booked", "total_amount", "city"]
+    return listing_occupancy(gold_obt_layer(spark, sf_dir, cols))
 
 
 def run_rental_monthly_bookings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return monthly_bookings(gold_obt_layer(spark, sf_dir))
+    cols = ["booking_date", "booking_status", "total_amount", "country"]
+    return monthly_bookings(gold_obt_layer(spark, sf_dir, cols))
 
 
 def run_rental_city_price_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return city_price_bands(silver_layer(spark, sf_dir, "listings"))
+    return city_price_bands(silver_layer(spark, sf_dir, "listings", ["city", "price_category", "price_per_night"]))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).  Stored
