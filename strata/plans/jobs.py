@@ -157,3 +157,30 @@ from p group by job_role, country
 """
 
 JOBS_POSTING_DEDUP_SQL = "select distinct * from job_postings"
+
+
+REMOTE_LOCATION = "Anywhere"  # how postings mark remote work
+
+
+def remote_share(jobs: DataFrame) -> DataFrame:
+    """Postings, remote postings and the remote share per role (NULL role its
+    own group)."""
+    remote = F.col("job_location") == F.lit(REMOTE_LOCATION)
+    return (
+        postings(jobs, "job_role", "job_location")
+        .groupBy("job_role")
+        .agg(F.count(F.lit(1)).alias("postings"), F.count_if(F.coalesce(remote, F.lit(False))).alias("remote"))
+        .withColumn("remote_share", F.col("remote").cast("double") / F.col("postings").cast("double"))
+    )
+
+
+def run_jobs_remote_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return remote_share(read_jobs(spark, sf_dir))
+
+
+JOBS_REMOTE_SHARE_SQL = """
+with p as (select distinct job_id, job_role, job_location from job_postings)
+select job_role, count(*) as postings, count(*) filter (where job_location = 'Anywhere') as remote,
+       cast(count(*) filter (where job_location = 'Anywhere') as double) / count(*) as remote_share
+from p group by job_role
+"""

@@ -742,3 +742,53 @@ union all select 'relationships_silver_bookings_listing_id',
 """
 
 RENTAL_WAREHOUSE_BUILD_SQL = RENTAL_DATA_TESTS_SQL
+
+
+def price_history(dim: DataFrame) -> DataFrame:
+    """Per listing: number of versions, number of nightly-price changes
+    between consecutive versions, first price and current price.
+
+    Consecutive versions are paired by an equi-join on (listing, end of one
+    interval = start of the next) instead of a window, so the work spreads
+    over (listing, time) pairs even when one listing has most versions.
+    """
+    prev = dim.filter(F.col("valid_to").isNotNull()).select(
+        "listing_id", F.col("valid_to").alias("_t"), F.col("price_per_night").alias("_p0")
+    )
+    nxt = dim.select("listing_id", F.col("valid_from").alias("_t"), F.col("price_per_night").alias("_p1"))
+    changes = (
+        prev.join(nxt, ["listing_id", "_t"])
+        .filter(~F.col("_p0").eqNullSafe(F.col("_p1")))
+        .groupBy("listing_id")
+        .agg(F.count(F.lit(1)).alias("price_changes"))
+    )
+    per_listing = dim.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by("price_per_night", "valid_from").alias("first_price"),
+        F.max_by("price_per_night", "valid_from").alias("current_price"),
+    )
+    return per_listing.join(changes, "listing_id", "left").select(
+        "listing_id",
+        "versions",
+        F.coalesce("price_changes", F.lit(0)).cast("bigint").alias("price_changes"),
+        "first_price",
+        "current_price",
+    )
+
+
+def run_rental_listing_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    dim = history(staging_of(spark, sf_dir, "listings"), "listing_id", SNAPSHOT_COLUMNS["listings"])
+    return price_history(dim)
+
+
+RENTAL_LISTING_PRICE_HISTORY_SQL = f"""
+with d as ({DIM_LISTINGS_SQL}),
+c as (select listing_id, valid_from, price_per_night,
+             lag(price_per_night) over (partition by listing_id order by valid_from) as prev_price,
+             row_number() over (partition by listing_id order by valid_from) as rn from d)
+select listing_id, count(*) as versions,
+       count(*) filter (where rn > 1 and prev_price is distinct from price_per_night) as price_changes,
+       arg_min_null(price_per_night, valid_from) as first_price,
+       arg_max_null(price_per_night, valid_from) as current_price
+from c group by listing_id
+"""

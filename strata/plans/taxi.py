@@ -463,3 +463,28 @@ select cast(tpep_pickup_datetime as date) as pickup_date, pu_location_id, tpep_p
        total_amount, source_file
 from ({TYPED_TRIPS_SQL})
 """
+
+
+def payment_monthly(trips: DataFrame) -> DataFrame:
+    """Trips, tips and revenue per pickup month and payment type."""
+    return (
+        trips.filter(F.col("tpep_pickup_datetime").isNotNull())
+        .groupBy(F.trunc(F.col("tpep_pickup_datetime").cast("date"), "month").alias("month"), "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("tip_amount").alias("tips"),
+            F.sum("total_amount").alias("revenue"),
+        )
+    )
+
+
+def run_taxi_payment_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return payment_monthly(trips_of(spark, sf_dir))
+
+
+TAXI_PAYMENT_MONTHLY_SQL = f"""
+with t as ({TYPED_TRIPS_SQL})
+select cast(date_trunc('month', tpep_pickup_datetime) as date) as month, payment_type, count(*) as trips,
+       sum(tip_amount) as tips, sum(total_amount) as revenue
+from t where tpep_pickup_datetime is not null group by 1, 2
+"""

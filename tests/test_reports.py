@@ -47,6 +47,9 @@ CASES = [
     (rental.run_rental_listing_occupancy, rental.RENTAL_LISTING_OCCUPANCY_SQL),
     (rental.run_rental_monthly_bookings, rental.RENTAL_MONTHLY_BOOKINGS_SQL),
     (rental.run_rental_city_price_bands, rental.RENTAL_CITY_PRICE_BANDS_SQL),
+    (taxi.run_taxi_payment_monthly, taxi.TAXI_PAYMENT_MONTHLY_SQL),
+    (jobs.run_jobs_remote_share, jobs.JOBS_REMOTE_SHARE_SQL),
+    (rental.run_rental_listing_price_history, rental.RENTAL_LISTING_PRICE_HISTORY_SQL),
     (quality_checks.run_dq_primary_key_hosts, quality_checks.DQ_PRIMARY_KEY_HOSTS_SQL),
     (quality_checks.run_dq_primary_key_listings, quality_checks.DQ_PRIMARY_KEY_LISTINGS_SQL),
     (quality_checks.run_dq_unique_bookings, quality_checks.DQ_UNIQUE_BOOKINGS_SQL),
