@@ -19,7 +19,6 @@ from strata.operators.joins import maybe_broadcast
 from strata.operators.latest import distinct_with_copies
 from strata.operators.ordering import number_rows_within, running_total
 from strata.sinks.csv_out import write_csv_gzip
-from strata.sinks.tables import replace_table
 from strata.sources.csv_files import read_csv_declared
 from strata.sources.jdbc import read_jdbc_ranges, write_jdbc
 from strata.sources.trips import load_trips, read_raw_trips, typed_trips
@@ -336,18 +335,6 @@ def run_taxi_trips_database_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_jdbc_ranges(spark, url, "trips", "pu_location_id", schema_like=trips.schema)
 
 
-def run_taxi_zone_lookup_table(spark: SparkSession, zones_csv: str) -> DataFrame:
-    """Load a quoted zone lookup CSV as a table keyed by location id."""
-    from strata.sources.lookup import load_zone_lookup
-
-    out = run_dir(spark, "zones")
-    return load_zone_lookup(spark, zones_csv, out)
-
-
-def replace_trip_table(spark: SparkSession, path: str) -> DataFrame:
-    return replace_table(spark, path, TYPED_TRIPS)
-
-
 # Reference SQL (DuckDB dialect) for the exact reports.  Trip times are
 # parsed with the same rule as the loader: the exact text form, else NULL.
 
