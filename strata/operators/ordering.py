@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import maybe_broadcast
+from strata.workspace import shared_root
 
 # Rows per numbering chunk: bounds the size of every window partition.
 CHUNK_ROWS = 1 << 20
@@ -70,6 +71,7 @@ def rank_rows(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
     counts -- one row per partition -- supplies the offsets.  ``order`` must
     be a total order (end it with a unique column) for a deterministic rank.
     """
+    shared_root(df.sparkSession)
     parted = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w_prefix = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -106,6 +108,7 @@ def next_within_key(
         w = Window.partitionBy(key).orderBy(order_col)
         return df.withColumn(out_col, F.lead(order_col).over(w))
     ordered = [F.col(key).asc_nulls_first(), F.col(order_col).asc_nulls_first()]
+    shared_root(df.sparkSession)
     parted = df.repartitionByRange(*ordered).withColumn("_part", F.spark_partition_id()).checkpoint()
     heads = parted.groupBy("_part").agg(F.min(F.struct(F.col(key).alias("k"), F.col(order_col).alias("t"))).alias("_head"))
     following = heads.select("_part", F.lead("_head").over(Window.orderBy("_part")).alias("_next_head"))

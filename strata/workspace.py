@@ -16,13 +16,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder.
+    """Return the session's shared checkpoint folder (``DataFrame.checkpoint``
+    writes there too).
 
     Only a ``local`` master without a configured folder gets a private
     temporary folder; on a cluster an unset ``spark.checkpoint.dir`` is an
     error, because a machine-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
