@@ -84,6 +84,7 @@ def apply_batch(
     ts: str = "created_at",
     arrival: str = "_arrival",
     stored: tuple[int, str] | None = None,
+    label: str | None = None,
 ) -> tuple[int, str]:
     """Merge a batch into the versioned history table at ``root``.
 
@@ -96,4 +97,4 @@ def apply_batch(
     else:
         number, path = stored
     existing = spark.read.parquet(path) if path else None
-    return commit(merge_history(existing, batch, key, columns, ts, arrival), root, after=number)
+    return commit(merge_history(existing, batch, key, columns, ts, arrival), root, after=number, label=label)

@@ -42,7 +42,7 @@ from strata.operators.latest import arrival_order, latest_per_key
 from strata.operators.ordering import rank_rows
 from strata.operators.quality import null_rows, orphans, repeated_values
 from strata.operators.upsert import merge_latest
-from strata.sinks.tables import append, commit, current, table_exists
+from strata.sinks.tables import append, commit, committed_labels, current, current_version, table_exists
 from strata.workspace import run_dir, table_path
 
 KEYS = {"hosts": "host_id", "listings": "listing_id", "bookings": "booking_id"}
@@ -529,32 +529,56 @@ def batch_names(staging: DataFrame, batch_col: str = "source_file") -> list[str]
     return [r[0] for r in staging.select(batch_col).distinct().orderBy(batch_col).collect()]
 
 
-def run_dim_hosts_batch_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge host files one at a time into the stored host history, writing
-    the history after each file."""
-    staging = staging_of(spark, sf_dir, "hosts")
-    root = run_dir(spark, "dim_hosts_replay")
-    state = (0, None)
+def replay_host_history(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
+    """Merge host files one at a time, in name order, into the stored host
+    history at ``root``, writing the history after each file.
+
+    Each version records the file it applied, so a run stopped midway
+    resumes with the next file; replaying an applied file changes nothing.
+    """
+    done = committed_labels(spark, root)
+    state = current_version(spark, root)
     for name in batch_names(staging):
+        if name in done:
+            continue
         batch = staging.filter(F.col("source_file") == name)
-        state = apply_history_batch(spark, root, batch, "host_id", SNAPSHOT_COLUMNS["hosts"], stored=state)
-    return spark.read.parquet(state[1]).select(
-        "host_id", "valid_from", "valid_to", "is_current", *SNAPSHOT_COLUMNS["hosts"]
-    )
+        state = apply_history_batch(
+            spark, root, batch, "host_id", SNAPSHOT_COLUMNS["hosts"], stored=state, label=name
+        )
+    return spark.read.parquet(state[1])
 
 
-def run_silver_bookings_batch_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert booking files into silver one at a time, writing after each."""
-    staging = staging_of(spark, sf_dir, "bookings")
-    root = run_dir(spark, "silver_bookings_replay")
-    number, path = 0, None
+def run_dim_hosts_batch_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    root = run_dir(spark, "dim_hosts_replay")
+    dim = replay_host_history(spark, staging_of(spark, sf_dir, "hosts"), root)
+    return dim.select("host_id", "valid_from", "valid_to", "is_current", *SNAPSHOT_COLUMNS["hosts"])
+
+
+def replay_booking_upserts(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
+    """Upsert booking files one at a time, in name order, into the silver
+    table at ``root``, writing the table after each file.
+
+    Each version records the file it applied, so a stopped run resumes with
+    the next file.  A stored row is replaced only by a later ``created_at``
+    or a tie from a later-arriving row, so re-applying a file changes nothing.
+    """
+    done = committed_labels(spark, root)
+    number, path = current_version(spark, root)
     for name in batch_names(staging):
+        if name in done:
+            continue
         batch = clean_bookings(staging.filter(F.col("source_file") == name)).select(
             *SILVER_COLUMNS["bookings"], "_arrival"
         )
         stored = spark.read.parquet(path) if path else None
-        number, path = commit(merge_latest(stored, batch, "booking_id", LATEST), root, after=number)
-    return public(spark.read.parquet(path)).select(*SILVER_COLUMNS["bookings"])
+        number, path = commit(merge_latest(stored, batch, "booking_id", LATEST), root, after=number, label=name)
+    return spark.read.parquet(path)
+
+
+def run_silver_bookings_batch_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    root = run_dir(spark, "silver_bookings_replay")
+    silver_table = replay_booking_upserts(spark, staging_of(spark, sf_dir, "bookings"), root)
+    return public(silver_table).select(*SILVER_COLUMNS["bookings"])
 
 
 def full_refresh_bookings(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:

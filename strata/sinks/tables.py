@@ -74,7 +74,11 @@ def create_table_from_frame(spark: SparkSession, df: DataFrame, path: str) -> Da
 # --- numbered versions --------------------------------------------------------
 
 _LOG_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("path", T.StringType())]
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("label", T.StringType()),
+    ]
 )
 
 
@@ -101,14 +105,26 @@ def current(spark: SparkSession, root: str, schema: T.StructType | None = None)
     return read_table(spark, path, schema)
 
 
-def commit(df: DataFrame, root: str, after: int | None = None, **write_options) -> tuple[int, str]:
+def committed_labels(spark: SparkSession, root: str) -> set[str]:
+    """Labels (such as batch names) of every version committed at ``root``."""
+    log = _log_path(root)
+    if not table_exists(spark, log):
+        return set()
+    rows = spark.read.schema(_LOG_SCHEMA).parquet(log).select("label").distinct().collect()
+    return {r[0] for r in rows if r[0] is not None}
+
+
+def commit(
+    df: DataFrame, root: str, after: int | None = None, label: str | None = None, **write_options
+) -> tuple[int, str]:
     """Write ``df`` as the next version of the table at ``root``.
 
     The data lands in a fresh folder first; the version becomes visible only
     when its one-row entry is appended to the version log, so a crash midway
     leaves the previous version current.  ``after`` is the current version
-    number when the caller already knows it (saves reading the log).
-    Returns (new version number, data path).
+    number when the caller already knows it (saves reading the log);
+    ``label`` records what the version applied (for example a batch name),
+    so a restarted run can skip it.  Returns (new version number, data path).
     """
     spark = df.sparkSession
     number = after if after is not None else current_version(spark, root)[0]
@@ -117,5 +133,7 @@ def commit(df: DataFrame, root: str, after: int | None = None, **write_options)
     for k, v in write_options.items():
         writer = writer.option(k, v)
     writer.parquet(path)
-    spark.createDataFrame([(number + 1, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
+    spark.createDataFrame([(number + 1, path, label)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        _log_path(root)
+    )
     return number + 1, path

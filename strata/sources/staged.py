@@ -12,7 +12,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,8 +59,8 @@ def load_staged_files(
 
     The table is created with ``schema`` plus ``source_file`` if missing.  All
     new files are read in one scan and appended in one job; the rows per file
-    are counted from the appended data and written to the load log.  Returns
-    ``{file: rows}`` for the files loaded by this call.
+    are observed while that job writes (no second pass) and recorded in the
+    load log.  Returns ``{file: rows}`` for the files loaded by this call.
     """
     create_table_if_missing(spark, target, with_source_file(schema))
     done = set() if force else loaded_files(spark, target)
@@ -72,9 +72,12 @@ def load_staged_files(
         escape=stage.escape,
     )
     typed = rows.withColumn("source_file", F.col("_file_name")).drop("_file_name")
-    obs_counts = typed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    append(typed, target)
-    counts = {r["source_file"]: int(r["rows"]) for r in obs_counts.collect()}
+    names = [os.path.basename(f) for f in todo]
+    obs = Observation("staged_load")
+    metrics = [F.count_if(F.col("source_file") == F.lit(n)).alias(f"f{i}") for i, n in enumerate(names)]
+    append(typed.observe(obs, F.count(F.lit(1)).alias("all"), *metrics), target)
+    got = obs.get
+    counts = {n: int(got[f"f{i}"]) for i, n in enumerate(names)}
     spark.createDataFrame(sorted(counts.items()), _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{target}_loads"
     )

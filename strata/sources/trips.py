@@ -124,12 +124,13 @@ def header_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
     return {r["path"]: r["header"] for r in firsts}
 
 
-def read_trip_csvs_by_name(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Read trip CSV files whose headers and column order differ, by name.
+def raw_trip_csvs_by_name(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Read trip CSV files whose headers and column order differ, by name
+    (values still text).
 
     Files are grouped by their header line (all headers are read in one
-    job); each layout is scanned once as text, renamed to the table's names, and the layouts are combined with
-    ``unionByName`` (a column missing from a layout becomes NULL).  The file's
+    job); each layout is scanned once as text, renamed to the table's names,
+    and the layouts are combined with ``unionByName`` (a column missing from a layout becomes NULL).  The file's
     base name becomes ``source_file`` unless the file carries one.
     """
     layouts: dict[tuple[str, ...], list[str]] = {}
@@ -147,7 +148,21 @@ def read_trip_csvs_by_name(spark: SparkSession, files: Sequence[str]) -> DataFra
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p, allowMissingColumns=True)
-    return type_trips(combined)
+    return combined
+
+
+def read_trip_csvs_by_name(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Trip CSV files mapped by header name and typed (see
+    ``raw_trip_csvs_by_name``)."""
+    return type_trips(raw_trip_csvs_by_name(spark, files))
+
+
+def load_trip_csv_files(spark: SparkSession, files: Sequence[str], target: str) -> dict[str, int]:
+    """Load raw monthly trip CSV files into the typed trip table at
+    ``target`` (created if missing): columns mapped by header name, one
+    parallel scan and one append, rows per file observed during the write."""
+    raw = raw_trip_csvs_by_name(spark, files)
+    return load_trips(spark, raw, target, files=[file_base_name(f) for f in files])
 
 
 def file_base_name(path: str) -> str:

@@ -52,3 +52,15 @@ def test_batch_upserts_equal_full_refresh_and_replays_change_nothing(spark, sf00
     refreshed = rental.full_refresh_bookings(spark, subset, run_dir(spark, "refresh_test"))
     assert _rows(rental.public(spark.read.parquet(path))) == _rows(rental.public(refreshed))
     assert current(spark, root) is not None
+
+
+def test_replay_resumes_after_a_stop(spark, sf0001):
+    staging = rental.staging_of(spark, sf0001, "hosts")
+    names = rental.batch_names(staging)
+    root = run_dir(spark, "resume_test")
+    # Stop after the first half of the files, then run again over all of them.
+    rental.replay_host_history(spark, staging.filter(F.col("source_file").isin(names[: len(names) // 2])), root)
+    resumed = rental.replay_host_history(spark, staging, root)
+    full = rental.history(staging, "host_id", rental.SNAPSHOT_COLUMNS["hosts"])
+    assert _rows(rental.public(resumed)) == _rows(rental.public(full))
+    assert rental.committed_labels(spark, root) == set(names)
