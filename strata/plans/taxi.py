@@ -475,3 +475,10 @@ select cast(date_trunc('month', tpep_pickup_datetime) as date) as month, payment
        sum(tip_amount) as tips, sum(total_amount) as revenue
 from t where tpep_pickup_datetime is not null group by 1, 2
 """
+
+TAXI_LOAD_ROW_INDEX_SQL = """
+with p as (select *, row_number() over () as pos from trips)
+select source_file, row_number() over (partition by source_file order by pos) - 1 as row_index,
+       tpep_pickup_datetime, pu_location_id, do_location_id, total_amount
+from p
+"""
