@@ -35,8 +35,8 @@ def stored_mark(spark: SparkSession, target: str):
 
 def store_mark(spark: SparkSession, target: str, mark, dtype: T.DataType) -> None:
     """Record ``mark`` as the target's high-water mark (append-only log)."""
-    schema = T.StructType([T.StructField("mark", dtype)])
-    spark.createDataFrame([(mark,)], schema).coalesce(1).write.mode("append").parquet(_mark_path(target))
+    row = spark.range(0, 1, 1, 1).select(wallclock_literal(mark).cast(dtype).alias("mark"))
+    row.write.mode("append").parquet(_mark_path(target))
 
 
 def newer_than(df: DataFrame, ts: str, mark) -> DataFrame:

@@ -32,6 +32,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def one_row(spark: SparkSession, **values) -> DataFrame:
+    """A one-row, one-partition frame of literal columns (cheap to write)."""
+    return spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -133,7 +138,8 @@ def commit(
     for k, v in write_options.items():
         writer = writer.option(k, v)
     writer.parquet(path)
-    spark.createDataFrame([(number + 1, path, label)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _log_path(root)
+    entry = one_row(spark, version=number + 1, path=path, label=label).select(
+        *[F.col(f.name).cast(f.dataType) for f in _LOG_SCHEMA.fields]
     )
+    entry.write.mode("append").parquet(_log_path(root))
     return number + 1, path
