@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -107,29 +108,30 @@ def target_name(header: str) -> str:
     return TRIP_HEADER_ALIASES.get(low, low)
 
 
-def header_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
-    """The first line of every file, read in one job.
+def header_lines(spark: SparkSession, files: Sequence[str], parallel: int = 16) -> dict[str, str]:
+    """The first line of every file.
 
-    Only the split starting at byte 0 of each file is considered, and within
-    it the line read first (smallest ``monotonically_increasing_id``, which
-    grows in read order inside a task).  The result maps each file's full
-    path (as Spark names it) to its header; an empty file has no entry.
+    Each file is read with ``limit(1)``, which is served from the file's
+    first split and stops after one line, so only the head of each file is
+    read however large it is; up to ``parallel`` of these small jobs run at
+    once.  An empty file has no entry.
     """
-    lines = (
-        spark.read.text(list(files))
-        .filter(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("_seq"))
-    )
-    firsts = lines.groupBy("path").agg(F.min_by("value", "_seq").alias("header")).collect()
-    return {r["path"]: r["header"] for r in firsts}
+
+    def first_line(path: str) -> tuple[str, str | None]:
+        row = spark.read.text(path).limit(1).collect()
+        return path, (row[0][0] if row else None)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(files)))) as pool:
+        results = list(pool.map(first_line, files))
+    return {path: line for path, line in results if line is not None}
 
 
 def raw_trip_csvs_by_name(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Read trip CSV files whose headers and column order differ, by name
     (values still text).
 
-    Files are grouped by their header line (all headers are read in one
-    job); each layout is scanned once as text, renamed to the table's names,
+    Files are grouped by their header line (only the first line of each file
+    is read for that); each layout is scanned once as text, renamed to the table's names,
     and the layouts are combined with ``unionByName`` (a column missing from a layout becomes NULL).  The file's
     base name becomes ``source_file`` unless the file carries one.
     """
