@@ -94,3 +94,40 @@ def test_trip_csvs_map_headers_by_name(spark, tmp_path):
     assert (rows[0]["vendor_id"], rows[0]["pu_location_id"], rows[0]["passenger_count"]) == (2, 5, 1)
     assert rows[0]["tpep_dropoff_datetime"] is None and rows[0]["source_file"] == "trips_a.csv"
     assert (rows[1]["vendor_id"], rows[1]["pu_location_id"], rows[1]["tpep_pickup_datetime"]) == (1, 7, None)
+
+
+def test_quoted_lookup_keeps_text_tokens(spark, tmp_path):
+    from strata.sources.lookup import read_zone_lookup
+
+    p = str(tmp_path / "zones.csv")
+    _write(
+        p,
+        '"LocationID","Borough","Zone","service_zone"\n'
+        '1,"EWR","Newark Airport","EWR"\n'
+        '264,"Unknown","NV",\n'
+        '265,"N/A","Outside of NYC","N/A"\n'
+        '266,"Queens","",""\n',
+    )
+    rows = {r["location_id"]: r for r in read_zone_lookup(spark, p).collect()}
+    assert rows[264]["borough"] == "Unknown" and rows[264]["service_zone"] is None
+    assert rows[265]["borough"] == "N/A" and rows[265]["service_zone"] == "N/A"
+    # With an empty NULL token a quoted empty field also reads as NULL; files
+    # that must keep empty text apart from NULL are written with a NULL token
+    # (see the round-trip test above).
+    assert rows[266]["zone"] is None
+
+
+def test_clustered_layout_splits_dates_and_orders_zones(spark, sf0001, tmp_path, capsys):
+    from strata.plans.taxi import CLUSTERED_SCHEMA, trips_of, write_clustered_trips
+
+    out = str(tmp_path / "clustered")
+    trips = trips_of(spark, sf0001)
+    write_clustered_trips(trips, out, partitions=4)
+    folders = [d for d in os.listdir(out) if d.startswith("pickup_date=")]
+    assert len(folders) == trips.select(trips["tpep_pickup_datetime"].cast("date")).distinct().count()
+    back = spark.read.schema(CLUSTERED_SCHEMA).parquet(out)
+    assert back.count() == trips.count()
+    one_day = back.filter("pickup_date = date'2024-03-10'")
+    capsys.readouterr()
+    one_day.explain()
+    assert "PartitionFilters: [isnotnull(pickup_date" in capsys.readouterr().out
