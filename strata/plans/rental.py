@@ -21,6 +21,7 @@ the whole chain) and a ``build_*`` form that persists the table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -339,19 +340,29 @@ class Warehouse:
             result = result.unionByName(c)
         return result
 
-    def build(self, staging: dict[str, DataFrame]) -> DataFrame:
-        """Run every model in dependency order, then the data tests."""
+    def build(self, staging: dict[str, DataFrame], threads: int = 4) -> DataFrame:
+        """Run every model in dependency order, then the data tests.
+
+        Models of one layer do not depend on each other, so up to ``threads``
+        of them run at once (Spark schedules their jobs side by side); a layer
+        starts when the previous one has finished.  A failing data test is
+        reported in the result, never raised.
+        """
+        kinds = ("hosts", "listings", "bookings")
         for kind, df in staging.items():
             df.createOrReplaceTempView(f"stg_{kind}")
-        for kind in ("hosts", "listings", "bookings"):
-            self.build_bronze(kind, staging[kind])
-        for kind in ("hosts", "listings", "bookings"):
-            self.build_silver(kind)
+
+        def layer(fn) -> None:
+            with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+                list(pool.map(fn, kinds))
+
+        layer(lambda kind: self.build_bronze(kind, staging[kind]))
+        layer(self.build_silver)
+        for kind in kinds:
             public(self.silver_table(kind)).createOrReplaceTempView(f"silver_{kind}_current")
         valid_bookings(self.spark.table("stg_bookings")).createOrReplaceTempView("bookings_validated")
         self.build_gold()
-        for kind in ("hosts", "listings", "bookings"):
-            self.build_snapshot(kind, staging[kind])
+        layer(lambda kind: self.build_snapshot(kind, staging[kind]))
         return self.run_data_tests()
 
 
