@@ -490,10 +490,16 @@ run_silver_bookings = _silver("bookings")
 
 
 def _built_warehouse(spark: SparkSession, sf_dir: str, name: str) -> Warehouse:
+    """A new warehouse with bronze and silver built from the input tables
+    (the three tables' chains run side by side)."""
     wh = _warehouse(spark, name)
-    for kind in ("hosts", "listings", "bookings"):
+
+    def chain(kind: str) -> None:
         wh.build_bronze(kind, staging_of(spark, sf_dir, kind))
         wh.build_silver(kind)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        list(pool.map(chain, ("hosts", "listings", "bookings")))
     return wh
 
 
