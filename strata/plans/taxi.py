@@ -19,6 +19,7 @@ from strata.operators.joins import maybe_broadcast
 from strata.operators.latest import distinct_with_copies
 from strata.operators.ordering import number_rows_within, running_total
 from strata.sinks.csv_out import write_csv_gzip
+from strata.sinks.tables import small_frame
 from strata.sources.csv_files import read_csv_declared
 from strata.sources.jdbc import read_jdbc_ranges, write_jdbc
 from strata.sources.trips import load_trips, read_raw_trips, typed_trips
@@ -205,7 +206,7 @@ def run_taxi_trip_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = [r["source_file"] for r in raw.select("source_file").distinct().collect()]
     counts = load_trips(spark, raw, target, files=sorted(f for f in files if f is not None))
     log_schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("rows", T.LongType())])
-    spark.createDataFrame(sorted(counts.items()), log_schema).coalesce(1).write.parquet(f"{root}/load_log")
+    small_frame(spark, sorted(counts.items()), log_schema).write.parquet(f"{root}/load_log")
     return spark.read.parquet(target)
 
 

@@ -32,9 +32,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def one_row(spark: SparkSession, **values) -> DataFrame:
-    """A one-row, one-partition frame of literal columns (cheap to write)."""
-    return spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+def small_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few literal rows (a load log, a per-file count) as a one-partition
+    frame built from expressions, so writing it is a single small task."""
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -138,8 +144,5 @@ def commit(
     for k, v in write_options.items():
         writer = writer.option(k, v)
     writer.parquet(path)
-    entry = one_row(spark, version=number + 1, path=path, label=label).select(
-        *[F.col(f.name).cast(f.dataType) for f in _LOG_SCHEMA.fields]
-    )
-    entry.write.mode("append").parquet(_log_path(root))
+    small_frame(spark, [(number + 1, path, label)], _LOG_SCHEMA).write.mode("append").parquet(_log_path(root))
     return number + 1, path

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.schemas import with_source_file
-from strata.sinks.tables import append, create_table_if_missing, table_exists
+from strata.sinks.tables import append, create_table_if_missing, small_frame, table_exists
 from strata.sources.csv_files import read_csv_ragged
 
 _LOG_SCHEMA = T.StructType(
@@ -78,7 +78,7 @@ def load_staged_files(
     append(typed.observe(obs, F.count(F.lit(1)).alias("all"), *metrics), target)
     got = obs.get
     counts = {n: int(got[f"f{i}"]) for i, n in enumerate(names)}
-    spark.createDataFrame(sorted(counts.items()), _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+    small_frame(spark, sorted(counts.items()), _LOG_SCHEMA).write.mode("append").parquet(
         f"{target}_loads"
     )
     return counts
