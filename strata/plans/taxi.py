@@ -140,6 +140,15 @@ def zone_pairs(trips: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     )
 
 
+def zone_pairs_named(trips: DataFrame, zones: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
+    """The ``k`` most travelled zone pairs with borough and zone names of
+    both ends (names join the ranked top ``k`` only)."""
+    top = zone_pairs(trips, k)
+    return name_zones(top, zones).select(
+        "rank", "pu_location_id", "pu_borough", "pu_zone", "do_location_id", "do_borough", "do_zone", "trips"
+    )
+
+
 def trip_rule_breaks(raw: DataFrame) -> DataFrame:
     """Trips breaking a source rule, with the broken rules in a fixed order.
 
@@ -234,6 +243,10 @@ def run_taxi_zone_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return zone_pairs(read_raw_trips(spark, table_path(sf_dir, "trips")))
 
 
+def run_taxi_zone_pairs_named(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return zone_pairs_named(read_raw_trips(spark, table_path(sf_dir, "trips")), zones_of(spark, sf_dir))
+
+
 def run_taxi_trip_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trip_rule_breaks(read_raw_trips(spark, table_path(sf_dir, "trips")))
 
@@ -483,3 +496,11 @@ select source_file, row_number() over (partition by source_file order by pos) -
        tpep_pickup_datetime, pu_location_id, do_location_id, total_amount
 from p
 """
+
+TAXI_ZONE_PAIRS_NAMED_SQL = f"""
+with p as ({TAXI_ZONE_PAIRS_SQL})
+select p.rank, p.pu_location_id, pz.borough as pu_borough, pz.zone as pu_zone,
+       p.do_location_id, dz.borough as do_borough, dz.zone as do_zone, p.trips
+from p left join zones pz on p.pu_location_id = pz.location_id
+left join zones dz on p.do_location_id = dz.location_id
+"""

@@ -48,6 +48,7 @@ CASES = [
     (rental.run_rental_monthly_bookings, rental.RENTAL_MONTHLY_BOOKINGS_SQL),
     (rental.run_rental_city_price_bands, rental.RENTAL_CITY_PRICE_BANDS_SQL),
     (taxi.run_taxi_payment_monthly, taxi.TAXI_PAYMENT_MONTHLY_SQL),
+    (taxi.run_taxi_zone_pairs_named, taxi.TAXI_ZONE_PAIRS_NAMED_SQL),
     (taxi.run_taxi_load_row_index, taxi.TAXI_LOAD_ROW_INDEX_SQL),
     (jobs.run_jobs_remote_share, jobs.JOBS_REMOTE_SHARE_SQL),
     (rental.run_rental_listing_price_history, rental.RENTAL_LISTING_PRICE_HISTORY_SQL),
