@@ -24,13 +24,21 @@ def _mark_path(target: str) -> str:
     return f"{target}_mark"
 
 
-def stored_mark(spark: SparkSession, target: str):
-    """The high-water mark stored with ``target``; None when the target is new."""
+def stored_mark(spark: SparkSession, target: str, ts: str | None = "created_at"):
+    """The high-water mark of ``target``; None when the target is new.
+
+    The mark is the greater of the recorded mark and the newest ``ts`` in the
+    target itself, so a run that appended rows but died before recording its
+    mark cannot make the next run append them again.
+    """
+    marks = []
     path = _mark_path(target)
-    if not table_exists(spark, path):
-        return None
-    row = spark.read.parquet(path).agg(F.max("mark").alias("m")).collect()[0]
-    return row["m"]
+    if table_exists(spark, path):
+        marks.append(spark.read.parquet(path).agg(F.max("mark").alias("m")).collect()[0]["m"])
+    if ts is not None and table_exists(spark, target) and ts in spark.read.parquet(target).columns:
+        marks.append(spark.read.parquet(target).agg(F.max(ts).alias("m")).collect()[0]["m"])
+    marks = [m for m in marks if m is not None]
+    return max(marks) if marks else None
 
 
 def store_mark(spark: SparkSession, target: str, mark, dtype: T.DataType) -> None:
@@ -53,7 +61,7 @@ def append_newer(spark: SparkSession, batch: DataFrame, target: str, ts: str = "
     Rows on the mark, earlier (late) rows and rows without a timestamp are
     left for a full refresh to pick up.
     """
-    mark = stored_mark(spark, target)
+    mark = stored_mark(spark, target, ts)
     new_rows = newer_than(batch, ts, mark).cache()
     stats = new_rows.agg(F.count(F.lit(1)).alias("n"), F.max(ts).alias("m")).collect()[0]
     if stats["n"]:

@@ -281,7 +281,7 @@ class Warehouse:
     # bronze: append-only, high-water mark per table
     def build_bronze(self, kind: str, staging: DataFrame) -> DataFrame:
         target = self.path(f"bronze_{kind}")
-        mark = stored_mark(self.spark, target)
+        mark = stored_mark(self.spark, target, "created_at")
         kept = replay_batches(staging, initial_mark=mark).cache()
         stats = kept.agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("m")).collect()[0]
         if stats["n"] or not table_exists(self.spark, target):
@@ -295,7 +295,7 @@ class Warehouse:
     def build_silver(self, kind: str) -> DataFrame:
         bronze = self.spark.read.parquet(self.path(f"bronze_{kind}"))
         root = self.path(f"silver_{kind}")
-        mark = stored_mark(self.spark, root)
+        mark = stored_mark(self.spark, root, ts=None)
         incoming = bronze if mark is None else bronze.filter(F.col("created_at") > wallclock_literal(mark))
         stored = current(self.spark, root)
         cleaned = CLEANERS[kind](incoming).select(*SILVER_COLUMNS[kind], "_arrival")

@@ -161,3 +161,13 @@ def test_next_within_key_matches_window_lead_with_a_hot_key(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     expected = rows_of(df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t"))))
     assert got == expected == plain
+
+
+def test_append_after_a_lost_mark_adds_nothing(spark):
+    df = spark.createDataFrame(
+        [("f1", T(2024, 1, 1)), ("f1", T(2024, 1, 2))], "source_file string, created_at timestamp_ntz"
+    )
+    target = run_dir(spark, "lost_mark")
+    # A first run that appended its rows but never recorded the mark.
+    df.write.parquet(target)
+    assert append_newer(spark, df, target) == 0
