@@ -10,12 +10,13 @@ and no driver-side iteration over data is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import wallclock_literal
-
 from strata.operators.joins import maybe_broadcast
 from strata.sinks.tables import append, table_exists
 
@@ -62,14 +63,19 @@ def append_newer(spark: SparkSession, batch: DataFrame, target: str, ts: str = "
     left for a full refresh to pick up.
     """
     mark = stored_mark(spark, target, ts)
-    new_rows = newer_than(batch, ts, mark).cache()
-    stats = new_rows.agg(F.count(F.lit(1)).alias("n"), F.max(ts).alias("m")).collect()[0]
-    if stats["n"]:
-        append(new_rows, target)
-    new_rows.unpersist()
-    if stats["m"] is not None and (mark is None or stats["m"] > mark):
-        store_mark(spark, target, stats["m"], batch.schema[ts].dataType)
-    return int(stats["n"])
+    count, newest = append_observed(newer_than(batch, ts, mark), target, ts)
+    if newest is not None and (mark is None or newest > mark):
+        store_mark(spark, target, newest, batch.schema[ts].dataType)
+    return count
+
+
+def append_observed(rows: DataFrame, target: str, ts: str = "created_at") -> tuple[int, object]:
+    """Append ``rows`` to ``target`` and return (rows appended, newest
+    ``ts``), both observed while the append runs -- one pass, no cache."""
+    obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
+    append(rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max(ts).alias("m")), target)
+    got = obs.get
+    return int(got["n"] or 0), got["m"]
 
 
 def replay_batches(

@@ -38,12 +38,12 @@ from strata.functions.columns import (
 )
 from strata.operators.history import apply_batch as apply_history_batch
 from strata.operators.history import history
-from strata.operators.incremental import replay_batches, store_mark, stored_mark
+from strata.operators.incremental import append_observed, replay_batches, store_mark, stored_mark
 from strata.operators.latest import arrival_order, latest_per_key
 from strata.operators.ordering import rank_rows
 from strata.operators.quality import null_rows, orphans, repeated_values
 from strata.operators.upsert import merge_latest
-from strata.sinks.tables import append, commit, committed_labels, current, current_version, table_exists
+from strata.sinks.tables import commit, committed_labels, current, current_version
 from strata.workspace import run_dir, table_path
 
 KEYS = {"hosts": "host_id", "listings": "listing_id", "bookings": "booking_id"}
@@ -282,13 +282,10 @@ class Warehouse:
     def build_bronze(self, kind: str, staging: DataFrame) -> DataFrame:
         target = self.path(f"bronze_{kind}")
         mark = stored_mark(self.spark, target, "created_at")
-        kept = replay_batches(staging, initial_mark=mark).cache()
-        stats = kept.agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("m")).collect()[0]
-        if stats["n"] or not table_exists(self.spark, target):
-            append(kept, target)
-        kept.unpersist()
-        if stats["m"] is not None and (mark is None or stats["m"] > mark):
-            store_mark(self.spark, target, stats["m"], T.TimestampNTZType())
+        kept = replay_batches(staging, initial_mark=mark)
+        _, newest = append_observed(kept, target)
+        if newest is not None and (mark is None or newest > mark):
+            store_mark(self.spark, target, newest, T.TimestampNTZType())
         return self.spark.read.parquet(target)
 
     # silver: upsert of the bronze rows not yet consumed
