@@ -54,10 +54,15 @@ def rule_breaks(df: DataFrame, rules: Sequence[tuple[str, Column]], column: str
     """Rows breaking at least one rule, with the names of the broken rules.
 
     ``rules`` lists (name, condition that must hold) in report order; a NULL
-    condition counts as broken.
+    condition counts as broken.  Rows are first filtered on "some rule
+    fails", so the list of names is built only for the (few) failing rows.
     """
-    broken = F.filter(
-        F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in rules]),
+    kept = [F.coalesce(ok, F.lit(False)) for _, ok in rules]
+    all_kept = kept[0]
+    for k in kept[1:]:
+        all_kept = all_kept & k
+    names = F.filter(
+        F.array(*[F.when(~k, F.lit(name)) for (name, _), k in zip(rules, kept)]),
         lambda x: x.isNotNull(),
     )
-    return df.withColumn(column, broken).filter(F.size(column) > 0)
+    return df.filter(~all_kept).withColumn(column, names)

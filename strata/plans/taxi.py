@@ -17,6 +17,7 @@ from strata.functions.columns import parse_wallclock, truncate_day
 from strata.functions.schemas import TYPED_TRIPS
 from strata.operators.joins import maybe_broadcast
 from strata.operators.latest import distinct_with_copies
+from strata.operators.quality import rule_breaks
 from strata.operators.ordering import number_rows_within, running_total
 from strata.sinks.csv_out import write_csv_gzip
 from strata.sinks.tables import small_frame
@@ -165,18 +166,8 @@ def trip_rule_breaks(raw: DataFrame) -> DataFrame:
         ("fare", F.col("fare_amount") >= 0),
         ("distance", F.col("trip_distance") > 0),
     ]
-    broken = F.filter(
-        F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in checks]),
-        lambda x: x.isNotNull(),
-    )
-    return raw.select(
-        "tpep_pickup_datetime",
-        "tpep_dropoff_datetime",
-        "fare_amount",
-        "trip_distance",
-        "source_file",
-        broken.alias("broken"),
-    ).filter(F.size("broken") > 0)
+    columns = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount", "trip_distance", "source_file"]
+    return rule_breaks(raw.select(*columns), checks)
 
 
 def fare_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
