@@ -584,7 +584,8 @@ def replay_booking_upserts(spark: SparkSession, staging: DataFrame, root: str) -
         batch = clean_bookings(staging.filter(F.col("source_file") == name)).select(
             *SILVER_COLUMNS["bookings"], "_arrival"
         )
-        stored = spark.read.parquet(path) if path else None
+        # Versions share the batch's schema, so reading one needs no footer.
+        stored = spark.read.schema(batch.schema).parquet(path) if path else None
         number, path = commit(merge_latest(stored, batch, "booking_id", LATEST), root, after=number, label=name)
     return spark.read.parquet(path)
 
