@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import wallclock_literal
-from strata.operators.joins import maybe_broadcast
 from strata.sinks.tables import append, table_exists
 
 
@@ -35,7 +34,8 @@ def stored_mark(spark: SparkSession, target: str, ts: str | None = "created_at")
     marks = []
     path = _mark_path(target)
     if table_exists(spark, path):
-        marks.append(spark.read.parquet(path).agg(F.max("mark").alias("m")).collect()[0]["m"])
+        # The newest entry counts, not the greatest: a refresh may lower the mark.
+        marks.append(spark.read.parquet(path).agg(F.max(F.struct("entry", "mark"))["mark"].alias("m")).first()["m"])
     if ts is not None and table_exists(spark, target) and ts in spark.read.parquet(target).columns:
         marks.append(spark.read.parquet(target).agg(F.max(ts).alias("m")).collect()[0]["m"])
     marks = [m for m in marks if m is not None]
@@ -44,8 +44,15 @@ def stored_mark(spark: SparkSession, target: str, ts: str | None = "created_at")
 
 def store_mark(spark: SparkSession, target: str, mark, dtype: T.DataType) -> None:
     """Record ``mark`` as the target's high-water mark (append-only log)."""
-    row = spark.range(0, 1, 1, 1).select(wallclock_literal(mark).cast(dtype).alias("mark"))
-    row.write.mode("append").parquet(_mark_path(target))
+    path = _mark_path(target)
+    last = spark.read.parquet(path).agg(F.max("entry")).first()[0] if table_exists(spark, path) else 0
+    value = F.lit(None) if mark is None else wallclock_literal(mark)
+    row = spark.range(0, 1, 1, 1).select(F.lit(last + 1).cast("long").alias("entry"), value.cast(dtype).alias("mark"))
+    row.write.mode("append").parquet(path)
+
+
+def has_rows(spark: SparkSession, target: str) -> bool:
+    return table_exists(spark, target) and not spark.read.parquet(target).isEmpty()
 
 
 def newer_than(df: DataFrame, ts: str, mark) -> DataFrame:
@@ -63,6 +70,8 @@ def append_newer(spark: SparkSession, batch: DataFrame, target: str, ts: str = "
     left for a full refresh to pick up.
     """
     mark = stored_mark(spark, target, ts)
+    if mark is None and has_rows(spark, target):  # only rows without a time so far
+        batch = batch.filter(F.col(ts).isNotNull())
     count, newest = append_observed(newer_than(batch, ts, mark), target, ts)
     if newest is not None and (mark is None or newest > mark):
         store_mark(spark, target, newest, batch.schema[ts].dataType)
@@ -83,6 +92,7 @@ def replay_batches(
     batch_col: str = "source_file",
     ts: str = "created_at",
     initial_mark=None,
+    started: bool = False,
 ) -> DataFrame:
     """The rows an ordered sequence of ``append_newer`` runs would keep.
 
@@ -91,18 +101,16 @@ def replay_batches(
     later than the greatest timestamp kept so far.  Because kept rows of a
     batch are all later than the previous mark, that greatest timestamp is the
     running maximum of the per-batch maxima.  ``initial_mark`` is the mark
-    stored by earlier runs, if any.
+    stored by earlier runs, if any; ``started`` tells that they left rows.
     """
     per_batch = df.groupBy(batch_col).agg(F.max(ts).alias("_batch_max"))
     before = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     running = F.max("_batch_max").over(before)
     if initial_mark is not None:
         running = F.greatest(running, wallclock_literal(initial_mark))
-    marks = per_batch.select(batch_col, running.alias("_mark"))
-    joined = df.join(maybe_broadcast(marks), batch_col, "left")
-    kept = joined.filter(F.col("_mark").isNull() | (F.col(ts) > F.col("_mark")))
+    first = (F.row_number().over(Window.orderBy(batch_col)) == 1) & F.lit(initial_mark is None and not started)
+    marks = per_batch.select(F.col(batch_col).alias("_batch"), running.alias("_mark"), first.alias("_first"))
+    joined = df.join(marks, F.col(batch_col).eqNullSafe(F.col("_batch")))
+    newer = F.col(ts).isNotNull() & (F.col("_mark").isNull() | (F.col(ts) > F.col("_mark")))
+    kept = joined.filter(F.col("_first") | newer)
     return kept.select(*df.columns)
-
-
-def final_mark(df: DataFrame, ts: str = "created_at"):
-    return df.agg(F.max(ts).alias("m")).collect()[0]["m"]

@@ -3,7 +3,7 @@
 A ``Window.orderBy`` with no partition pulls every row into one task.  These
 helpers instead aggregate to a small table first (one row per file or per
 chunk of a file), run the ordered window on that metadata-sized table, and
-join the offsets back -- broadcast when the offsets table is proven small.
+join the offsets back; adaptive execution broadcasts them when they are small.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import maybe_broadcast
 from strata.workspace import shared_root
 
 # Rows per numbering chunk: bounds the size of every window partition.
@@ -57,7 +56,7 @@ def number_rows_within(df: DataFrame, group_col: str, index_col: str = "row_inde
     offsets = chunk_counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_prefix), F.lit(0))).drop("_n")
     w_local = Window.partitionBy(group_col, "_file", "_chunk").orderBy("_pos")
     local = base.withColumn("_local", F.row_number().over(w_local) - 1)
-    joined = local.join(maybe_broadcast(offsets), [group_col, "_file", "_chunk"], "inner")
+    joined = local.join(offsets, [group_col, "_file", "_chunk"], "inner")
     out_cols = [c for c in df.columns]
     return joined.select(*out_cols, (F.col("_offset") + F.col("_local")).cast("bigint").alias(index_col))
 
@@ -77,36 +76,22 @@ def rank_rows(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
     w_prefix = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_prefix), F.lit(0))).drop("_n")
     local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    ranked = local.join(maybe_broadcast(offsets), "_part")
+    ranked = local.join(offsets, "_part")
     return ranked.select(
         (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col), *[F.col(c) for c in df.columns]
     )
 
 
-# Rows one key may have before its lead is computed on range partitions
-# instead of in a single window partition.
-HOT_KEY_ROWS = 1_000_000
-
-
-def next_within_key(
-    df: DataFrame, key: str, order_col: str, out_col: str, hot_key_rows: int | None = None
-) -> DataFrame:
+def next_within_key(df: DataFrame, key: str, order_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the next ``order_col`` value of the same ``key``.
 
-    Equivalent to ``lead(order_col)`` over ``partitionBy(key).orderBy(order_col)``.
-    One aggregate first finds the largest key.  When every key is below
-    ``hot_key_rows`` the plain window is used.  Otherwise rows are range-
-    partitioned on (key, order_col), so a key holding a third of all rows is
-    spread over many partitions: each partition computes the lead locally and
-    a partition's last row of a key takes its successor from the head of the
-    next non-empty partition (one row per partition, broadcast).  ``(key,
-    order_col)`` must be unique.
+    Equivalent to ``lead(order_col)`` over ``partitionBy(key).orderBy(order_col)``,
+    but rows are range-partitioned on (key, order_col), so a key holding a third
+    of all rows is spread over many partitions: each partition computes the
+    lead locally and its last row of a key takes its successor from the head of
+    the next non-empty partition (one row per partition).  ``(key, order_col)``
+    must be unique.
     """
-    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
-    if largest <= limit:
-        w = Window.partitionBy(key).orderBy(order_col)
-        return df.withColumn(out_col, F.lead(order_col).over(w))
     ordered = [F.col(key).asc_nulls_first(), F.col(order_col).asc_nulls_first()]
     shared_root(df.sparkSession)
     parted = df.repartitionByRange(*ordered).withColumn("_part", F.spark_partition_id()).checkpoint()
@@ -115,7 +100,7 @@ def next_within_key(
     local = parted.withColumn(
         "_lead", F.lead(order_col).over(Window.partitionBy("_part", key).orderBy(order_col))
     )
-    joined = local.join(maybe_broadcast(following), "_part", "left")
-    crosses = F.col("_lead").isNull() & (F.col(key) == F.col("_next_head.k"))
-    value = F.when(crosses, F.col("_next_head.t")).otherwise(F.col("_lead"))
+    joined = local.join(following, "_part", "left")
+    same = F.col("_next_head").isNotNull() & F.col(key).eqNullSafe(F.col("_next_head.k"))
+    value = F.when(F.col("_lead").isNull() & same, F.col("_next_head.t")).otherwise(F.col("_lead"))
     return joined.select(*[F.col(c) for c in df.columns], value.alias(out_col))

@@ -39,12 +39,12 @@ def primary_key_breaks(df: DataFrame, keys: str | Sequence[str], count_col: str
 def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None) -> DataFrame:
     """Child rows whose non-NULL ``fk`` matches no parent key.
 
-    The parent's distinct keys are an aggregate whose size is known only at
-    run time; adaptive execution broadcasts them when small and otherwise
-    shuffles both sides on the key (splitting skewed child keys).
+    Adaptive execution broadcasts the parent's keys when they are small and
+    otherwise shuffles both sides on the key; with stored tables it also splits
+    child keys that hold many rows.
     """
     pk = pk or fk
-    parent_keys = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+    parent_keys = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull())
     return child.filter(F.col(fk).isNotNull()).join(
         parent_keys, F.col(fk) == F.col("_pk"), "left_anti"
     )

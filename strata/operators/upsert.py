@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
-from strata.sinks.tables import commit, current
 
 
 def merge_latest(
@@ -33,21 +33,9 @@ def merge_latest(
     batch_latest = latest_per_key(batch, key, order)
     if stored is None:
         return batch_latest
-    keys = batch_latest.select(key)
-    untouched = stored.join(keys, key, "left_anti")
-    touched = stored.join(keys, key, "left_semi").select(*batch_latest.columns)
+    keys = batch_latest.select(F.col(key).alias("_key"))
+    same = F.col(key).eqNullSafe(F.col("_key"))  # rows without a key are one row, too
+    untouched = stored.join(keys, same, "left_anti")
+    touched = stored.join(keys, same, "left_semi").select(*batch_latest.columns)
     decided = latest_per_key(touched.unionByName(batch_latest), key, order)
     return untouched.select(*batch_latest.columns).unionByName(decided)
-
-
-def upsert(
-    spark: SparkSession,
-    root: str,
-    batch: DataFrame,
-    key: str,
-    order: Sequence[str | Column],
-) -> tuple[int, str]:
-    """Merge ``batch`` into the versioned table at ``root``; returns the new
-    version's number and path."""
-    stored = current(spark, root)
-    return commit(merge_latest(stored, batch, key, order), root)

@@ -24,7 +24,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +38,7 @@ from strata.functions.columns import (
 )
 from strata.operators.history import apply_batch as apply_history_batch
 from strata.operators.history import history
-from strata.operators.incremental import append_observed, replay_batches, store_mark, stored_mark
+from strata.operators.incremental import append_observed, has_rows, replay_batches, store_mark, stored_mark
 from strata.operators.latest import arrival_order, latest_per_key
 from strata.operators.ordering import rank_rows
 from strata.operators.quality import null_rows, orphans, repeated_values
@@ -282,7 +282,7 @@ class Warehouse:
     def build_bronze(self, kind: str, staging: DataFrame) -> DataFrame:
         target = self.path(f"bronze_{kind}")
         mark = stored_mark(self.spark, target, "created_at")
-        kept = replay_batches(staging, initial_mark=mark)
+        kept = replay_batches(staging, initial_mark=mark, started=has_rows(self.spark, target))
         _, newest = append_observed(kept, target)
         if newest is not None and (mark is None or newest > mark):
             store_mark(self.spark, target, newest, T.TimestampNTZType())
@@ -337,6 +337,20 @@ class Warehouse:
             result = result.unionByName(c)
         return result
 
+    def refresh(self, staging: dict[str, DataFrame]) -> DataFrame:
+        """Rebuild bronze, silver and gold from every staging row, replacing
+        what they held, and set the incremental marks to the newest row, also
+        downwards.  Returns the wide table."""
+        for kind, rows in staging.items():
+            target, root = self.path(f"bronze_{kind}"), self.path(f"silver_{kind}")
+            rows.write.mode("overwrite").parquet(target)
+            bronze = self.spark.read.parquet(target)
+            commit(silver(bronze, kind), root)
+            newest = bronze.agg(F.max("created_at")).first()[0]
+            for table in (target, root):
+                store_mark(self.spark, table, newest, T.TimestampNTZType())
+        return self.build_gold()[0]
+
     def build(self, staging: dict[str, DataFrame], threads: int = 4) -> DataFrame:
         """Run every model in dependency order, then the data tests.
 
@@ -601,9 +615,7 @@ def full_refresh_bookings(spark: SparkSession, staging: DataFrame, root: str) ->
     resetting its incremental mark to the newest row rebuilt."""
     rebuilt = silver(staging, "bookings")
     commit(rebuilt, root)
-    mark = staging.agg(F.max("created_at")).collect()[0][0]
-    if mark is not None:
-        store_mark(spark, root, mark, T.TimestampNTZType())
+    store_mark(spark, root, staging.agg(F.max("created_at")).first()[0], T.TimestampNTZType())
     return current(spark, root)
 
 
@@ -623,6 +635,35 @@ def run_rental_warehouse_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wh.build(staging)
 
 
+def run_rental_warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the warehouse incrementally, then refresh it; return the wide table."""
+    wh = _built_warehouse(spark, sf_dir, "warehouse_refresh")
+    return wh.refresh({k: staging_of(spark, sf_dir, k) for k in KEYS})
+
+
+def status_flow(dim: DataFrame) -> DataFrame:
+    """Moves between booking statuses: stays in ``from_status`` followed by
+    ``to_status`` (NULL: still there) and their mean length in hours.
+
+    Versions without a status are left out; consecutive versions of the same
+    status are one stay.
+    """
+    versions = dim.select("booking_id", "valid_from", standard_status("booking_status").alias("status")).filter("status is not null")
+    of_booking = Window.partitionBy("booking_id").orderBy("valid_from")
+    stays = versions.withColumn("before", F.lag("status").over(of_booking)).filter("before is null or before != status")
+    moved = stays.select(
+        F.col("status").alias("from_status"), F.lead("status").over(of_booking).alias("to_status"),
+        F.timestamp_diff("MICROSECOND", F.col("valid_from"), F.lead("valid_from").over(of_booking)).alias("length"),
+    )
+    return moved.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("stays"), (F.avg("length") / 3.6e9).alias("avg_hours")
+    )
+
+
+def run_rental_booking_status_flow(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return status_flow(run_dim_bookings(spark, sf_dir))
+
+
 def run_rental_host_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     cols = ["host_id", "host_name", "nights_booked", "total_amount"]
     return host_revenue(gold_obt_layer(spark, sf_dir, cols))
@@ -735,6 +776,23 @@ select booking_id, listing_id, host_id, booking_date, nights_booked, booking_amo
 from ({GOLD_OBT_SQL})
 """
 
+def _refreshed(sql: str) -> str:
+    """The same layers computed from all staging rows instead of bronze."""
+    return sql.replace(_bronze_sql("p"), "select * from p")
+
+
+RENTAL_WAREHOUSE_REFRESH_SQL = _refreshed(GOLD_OBT_SQL)
+
+RENTAL_BOOKING_STATUS_FLOW_SQL = f"""
+with v as (select booking_id, valid_from, lower(trim(booking_status, ' \t')) as status from ({DIM_BOOKINGS_SQL})),
+s as (select * from v where status is not null
+      qualify status is distinct from lag(status) over (partition by booking_id order by valid_from)),
+m as (select status as from_status, lead(status) over w as to_status,
+             date_diff('microsecond', valid_from, lead(valid_from) over w) / 3.6e9 as hours
+      from s window w as (partition by booking_id order by valid_from))
+select from_status, to_status, count(*) as stays, avg(hours) as avg_hours from m group by all
+"""
+
 RENTAL_HOST_REVENUE_SQL = f"""
 with g as ({GOLD_OBT_SQL}),
 h as (select host_id, max(host_name) as host_name, count(*) as bookings, sum(nights_booked) as nights,

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import parse_wallclock, truncate_day
 from strata.functions.schemas import TYPED_TRIPS
-from strata.operators.joins import maybe_broadcast
 from strata.operators.latest import distinct_with_copies
 from strata.operators.quality import rule_breaks
 from strata.operators.ordering import number_rows_within, running_total
@@ -72,7 +71,7 @@ def trips_per_day(trips: DataFrame) -> DataFrame:
 
 def name_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add pickup and drop-off borough and zone names (NULL when unknown)."""
-    z = maybe_broadcast(zones.select("location_id", "borough", "zone"))
+    z = zones.select("location_id", "borough", "zone")
     pu = z.select(
         F.col("location_id").alias("_pu_id"), F.col("borough").alias("pu_borough"), F.col("zone").alias("pu_zone")
     )
@@ -103,7 +102,7 @@ def borough_daily(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("pu_location_id", "pickup_date")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
     )
-    z = maybe_broadcast(zones.select(F.col("location_id").alias("pu_location_id"), F.col("borough").alias("pu_borough")))
+    z = zones.select(F.col("location_id").alias("pu_location_id"), F.col("borough").alias("pu_borough"))
     return (
         per_zone.join(z, "pu_location_id", "left")
         .groupBy("pu_borough", "pickup_date")
@@ -122,7 +121,7 @@ def zone_hourly_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
             F.sum("total_amount").alias("revenue"),
         )
     )
-    z = maybe_broadcast(zones.select(F.col("location_id").alias("pu_location_id"), "zone"))
+    z = zones.select(F.col("location_id").alias("pu_location_id"), "zone")
     return per.join(z, "pu_location_id", "left").select(
         "pu_location_id", "hour", "zone", "trips", "avg_distance", "revenue"
     )
@@ -197,14 +196,11 @@ def run_taxi_trip_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the raw trip files into a new typed trip table; return the table.
 
     The table is created if missing, every file's rows are appended in one
-    job, and the rows per file are observed while writing and stored in a
-    load log beside the table.
+    job, and the rows per file are stored in a load log beside the table.
     """
     root = run_dir(spark, "trips")
     target = f"{root}/trips"
-    raw = read_raw_trips(spark, table_path(sf_dir, "trips"))
-    files = [r["source_file"] for r in raw.select("source_file").distinct().collect()]
-    counts = load_trips(spark, raw, target, files=sorted(f for f in files if f is not None))
+    counts = load_trips(spark, read_raw_trips(spark, table_path(sf_dir, "trips")), target)
     log_schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("rows", T.LongType())])
     small_frame(spark, sorted(counts.items()), log_schema).write.parquet(f"{root}/load_log")
     return spark.read.parquet(target)

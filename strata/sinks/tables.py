@@ -11,18 +11,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when ``path`` is there, on whatever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -71,11 +68,6 @@ def append(df: DataFrame, path: str, max_records_per_file: int | None = None) ->
     writer.parquet(path)
 
 
-def ddl_of(df: DataFrame) -> str:
-    """The DDL column list of a frame's schema, as ``CREATE TABLE`` takes it."""
-    return df.schema.toDDL()
-
-
 def create_table_from_frame(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Create (replacing) an empty table shaped like ``df``."""
     df.limit(0).write.mode("overwrite").parquet(path)

@@ -2,28 +2,24 @@
 
 A stage is a base location plus reader options.  ``load_staged_files`` reads
 the named files in one scan (lines with too few or too many fields are
-accepted), records each row's file, appends to the target and keeps a load
-log so files already loaded are skipped unless a reload is forced.
+accepted), records each row's file and appends to the target; files already
+in the target are skipped unless a reload is forced.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.schemas import with_source_file
-from strata.sinks.tables import append, create_table_if_missing, small_frame, table_exists
+from strata.sinks.tables import append, create_table_if_missing
 from strata.sources.csv_files import read_csv_ragged
 
-_LOG_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("rows", T.LongType())]
-)
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -39,12 +35,11 @@ class Stage:
         return f"{self.url.rstrip('/')}/{name}"
 
 
-def loaded_files(spark: SparkSession, target: str) -> set[str]:
-    """Names of files already loaded into ``target`` (from its load log)."""
-    log = f"{target}_loads"
-    if not table_exists(spark, log):
-        return set()
-    return {r[0] for r in spark.read.parquet(log).select("source_file").distinct().collect()}
+def loaded_files(spark: SparkSession, target: str) -> dict[str, int]:
+    """Files in ``target`` with their rows.  The table itself is the load log,
+    so a stopped load can't leave the two apart."""
+    counted = spark.read.parquet(target).groupBy("source_file").count().collect()  # one row per file
+    return {r["source_file"]: int(r["count"]) for r in counted}
 
 
 def load_staged_files(
@@ -54,31 +49,27 @@ def load_staged_files(
     target: str,
     schema: T.StructType,
     force: bool = False,
+    strict: bool = False,
 ) -> dict[str, int]:
     """Load the named files of ``stage`` into the typed table at ``target``.
 
-    The table is created with ``schema`` plus ``source_file`` if missing.  All
-    new files are read in one scan and appended in one job; the rows per file
-    are observed while that job writes (no second pass) and recorded in the
-    load log.  Returns ``{file: rows}`` for the files loaded by this call.
+    The table is created with ``schema`` plus ``source_file`` (the file's path
+    within the stage) if missing.  All new files are read in one scan and
+    appended in one job.  A value that doesn't fit its type becomes NULL, or
+    fails the whole load with ``strict``.  Returns ``{file: rows}`` for the
+    files loaded by this call.
     """
     create_table_if_missing(spark, target, with_source_file(schema))
-    done = set() if force else loaded_files(spark, target)
-    todo = [f for f in files if os.path.basename(f) not in done]
+    before = loaded_files(spark, target)
+    todo = [f for f in files if force or f not in before]
     if not todo:
         return {}
     rows = read_csv_ragged(
-        spark, [stage.path(f) for f in todo], schema, header=stage.header, sep=stage.sep, quote=stage.quote,
+        spark, [stage.path(f) for f in todo], schema, strict, header=stage.header, sep=stage.sep, quote=stage.quote,
         escape=stage.escape,
     )
-    typed = rows.withColumn("source_file", F.col("_file_name")).drop("_file_name")
-    names = [os.path.basename(f) for f in todo]
-    obs = Observation("staged_load")
-    metrics = [F.count_if(F.col("source_file") == F.lit(n)).alias(f"f{i}") for i, n in enumerate(names)]
-    append(typed.observe(obs, F.count(F.lit(1)).alias("all"), *metrics), target)
-    got = obs.get
-    counts = {n: int(got[f"f{i}"]) for i, n in enumerate(names)}
-    small_frame(spark, sorted(counts.items()), _LOG_SCHEMA).write.mode("append").parquet(
-        f"{target}_loads"
-    )
-    return counts
+    folder = urlparse(stage.url.rstrip("/")).path
+    name = F.regexp_extract("_file_path", rf"^.*?\Q{folder}\E/+(.*)$", 1)
+    append(rows.withColumn("source_file", name).drop("_file_path"), target)
+    after = loaded_files(spark, target)
+    return {f: after.get(f, 0) - before.get(f, 0) for f in todo}

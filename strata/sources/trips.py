@@ -9,11 +9,10 @@ the append is a single job with no shuffle.
 from __future__ import annotations
 
 import csv
-import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,11 +23,6 @@ from strata.sources.csv_files import csv_reader
 
 TIMESTAMP_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
-# Per-file counts are observed during the write for at most this many files;
-# a larger load counts per file from the written table instead.
-MAX_OBSERVED_FILES = 512
-
-
 def _typed(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return parse_wallclock(c.cast("string"))
@@ -71,31 +65,17 @@ def typed_trips(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def load_trips(
-    spark: SparkSession,
-    raw: DataFrame,
-    target: str,
-    files: Sequence[str] | None = None,
-    max_records_per_file: int | None = 5_000_000,
+    spark: SparkSession, raw: DataFrame, target: str, max_records_per_file: int | None = 5_000_000
 ) -> dict[str, int]:
     """Append typed trips to the table at ``target``, creating it if missing.
 
     ``raw`` must carry ``source_file``.  The rows of every file are appended in
-    one job; the number of rows per file is observed while the job writes
-    (no second pass) when ``files`` lists at most ``MAX_OBSERVED_FILES``
-    names.  Returns ``{source_file: rows}``.
+    one job.  Returns this load's ``{source_file: rows}``, counted over that
+    column alone, as typing drops no row.
     """
     create_table_if_missing(spark, target, TYPED_TRIPS)
-    typed = type_trips(raw)
-    if files is not None and len(files) <= MAX_OBSERVED_FILES:
-        obs = Observation("trip_load")
-        metrics = [F.count(F.lit(1)).alias("__all__")] + [
-            F.count_if(F.col("source_file") == F.lit(f)).alias(f"f{i}") for i, f in enumerate(files)
-        ]
-        append(typed.observe(obs, *metrics), target, max_records_per_file)
-        got = obs.get
-        return {f: int(got[f"f{i}"]) for i, f in enumerate(files)}
-    append(typed, target, max_records_per_file)
-    counted = spark.read.parquet(target).groupBy("source_file").count().collect()
+    counted = raw.groupBy("source_file").count().filter("source_file is not null").collect()
+    append(type_trips(raw), target, max_records_per_file)
     return {r["source_file"]: int(r["count"]) for r in counted}
 
 
@@ -162,10 +142,5 @@ def read_trip_csvs_by_name(spark: SparkSession, files: Sequence[str]) -> DataFra
 def load_trip_csv_files(spark: SparkSession, files: Sequence[str], target: str) -> dict[str, int]:
     """Load raw monthly trip CSV files into the typed trip table at
     ``target`` (created if missing): columns mapped by header name, one
-    parallel scan and one append, rows per file observed during the write."""
-    raw = raw_trip_csvs_by_name(spark, files)
-    return load_trips(spark, raw, target, files=[file_base_name(f) for f in files])
-
-
-def file_base_name(path: str) -> str:
-    return os.path.basename(path.rstrip("/"))
+    parallel scan and one append."""
+    return load_trips(spark, raw_trip_csvs_by_name(spark, files), target)

@@ -52,10 +52,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
 def table_path(sf_dir: str, name: str) -> str:
     """Path of the Parquet file for table ``name`` in an input folder."""
     return os.path.join(sf_dir, f"{name}.parquet")

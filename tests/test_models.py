@@ -1,25 +1,15 @@
-"""Literal models and their declared tests (rows made up for the test)."""
+"""Stored models and their declared tests (rows made up for the test)."""
 
-from strata.plans.models import column_test_failures, first_model, literal_rows, materialize, second_model
+from strata.plans.models import column_test_failures, literal_rows, materialize
 from strata.workspace import run_dir
 
 
-def test_starter_models_and_their_tests(spark):
-    first = materialize(first_model(spark), "my_first_model", "table", run_dir(spark, "model"))
-    second = materialize(second_model(first), "my_second_model", "view")
-    assert sorted(r[0] is None for r in first.collect()) == [False, True]
-    assert column_test_failures(first, "id") == {"unique": 0, "not_null": 1}
-    assert column_test_failures(second, "id") == {"unique": 0, "not_null": 0}
-    assert spark.table("my_second_model").count() == 1
-
-
-def test_literal_rows_infer_types(spark):
-    people = literal_rows(
-        spark,
-        [("Ann", "", "Lee", "1991-04-01", "F", 3000), ("Bo", "Q", "", "2000-05-19", "M", -1)],
-        ["firstname", "middlename", "lastname", "dob", "gender", "salary"],
-    )
-    assert people.schema.simpleString() == (
-        "struct<firstname:string,middlename:string,lastname:string,dob:string,gender:string,salary:bigint>"
-    )
-    assert people.filter("middlename = ''").count() == 1
+def test_models_kept_as_table_view_or_lazily(spark):
+    boats = literal_rows(spark, [("Tern", 7.5, 2), ("Skua", 9.25, None), ("Tern", 6.0, 4)], ["boat", "metres", "berths"])
+    assert boats.schema.simpleString() == "struct<boat:string,metres:double,berths:bigint>"
+    stored = materialize(boats, "boats", "table", run_dir(spark, "model"))
+    long_ones = materialize(stored.filter("metres > 7"), "long_boats", "view")
+    assert spark.table("long_boats").count() == long_ones.count() == 2
+    assert materialize(boats, "unused", "ephemeral") is boats
+    assert column_test_failures(stored, "boat") == {"unique": 1, "not_null": 0}
+    assert column_test_failures(stored, "berths") == {"unique": 0, "not_null": 1}

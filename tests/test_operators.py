@@ -151,16 +151,15 @@ def test_rank_rows_is_dense_and_ordered(spark):
 def test_next_within_key_matches_window_lead_with_a_hot_key(spark):
     from pyspark.sql import Window
 
-    rows = [(1, i) for i in range(300)] + [(k, i) for k in range(2, 40) for i in range(0, 9, 3)]
+    rows = [(1, i) for i in range(300)] + [(None, i) for i in range(50)] + [(k, i) for k in range(2, 40) for i in range(0, 9, 3)]
     df = spark.createDataFrame(rows, "k long, t long").repartition(7)
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        got = rows_of(ordering.next_within_key(df, "k", "t", "nxt", hot_key_rows=50))
-        plain = rows_of(ordering.next_within_key(df, "k", "t", "nxt"))
+        got = rows_of(ordering.next_within_key(df, "k", "t", "nxt"))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     expected = rows_of(df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t"))))
-    assert got == expected == plain
+    assert got == expected
 
 
 def test_append_after_a_lost_mark_adds_nothing(spark):
@@ -171,3 +170,19 @@ def test_append_after_a_lost_mark_adds_nothing(spark):
     # A first run that appended its rows but never recorded the mark.
     df.write.parquet(target)
     assert append_newer(spark, df, target) == 0
+
+
+def test_rows_without_a_time_enter_with_the_first_batch_only(spark):
+    rows = [("f1", None), ("f2", None), ("f2", T(2024, 1, 2)), ("f3", T(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "source_file string, created_at timestamp_ntz")
+    target = run_dir(spark, "untimed")
+    for f in ("f1", "f2", "f3"):
+        append_newer(spark, df.filter(F.col("source_file") == f), target)
+    expected = [("f1", None), ("f2", T(2024, 1, 2))]
+    assert rows_of(replay_batches(df)) == rows_of(spark.read.parquet(target)) == rows_of(spark.createDataFrame(expected, df.schema))
+
+
+def test_merging_a_row_without_a_key_twice_keeps_one(spark):
+    a = spark.createDataFrame([(None, T(2024, 1, 2), "x"), (2, T(2024, 1, 1), "y")], "k long, ts timestamp_ntz, v string")
+    once = merge_latest(None, a, "k", ["ts"])
+    assert rows_of(merge_latest(once, a, "k", ["ts"])) == rows_of(once)

@@ -37,6 +37,8 @@ CASES = [
     (rental.run_silver_bookings, rental.SILVER_BOOKINGS_SQL),
     (rental.run_rental_full_refresh, rental.RENTAL_FULL_REFRESH_SQL),
     (rental.run_gold_obt, rental.GOLD_OBT_SQL),
+    (rental.run_rental_warehouse_refresh, rental.RENTAL_WAREHOUSE_REFRESH_SQL),
+    (rental.run_rental_booking_status_flow, rental.RENTAL_BOOKING_STATUS_FLOW_SQL),
     (rental.run_gold_fact, rental.GOLD_FACT_SQL),
     (rental.run_dim_hosts, rental.DIM_HOSTS_SQL),
     (rental.run_dim_listings, rental.DIM_LISTINGS_SQL),

@@ -2,11 +2,18 @@
 
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from strata.functions.schemas import HOSTS, ZIPCODES
 from strata.plans.files import export_and_read_back, save_mode_outcomes
-from strata.sources.csv_files import read_csv_declared, read_csv_ragged, read_csv_untyped
+from strata.sources.csv_files import (
+    infer_schema_from_head,
+    read_csv_declared,
+    read_csv_head,
+    read_csv_ragged,
+    read_csv_untyped,
+)
 from strata.sources.jdbc import private_database_url, read_jdbc_ranges, write_jdbc
 from strata.sources.staged import Stage, load_staged_files
 from strata.sources.trips import read_trip_csvs_by_name
@@ -85,6 +92,40 @@ def test_staged_load_skips_loaded_files(spark, tmp_path):
     assert spark.read.parquet(target).count() == 4
 
 
+def test_staged_load_tells_folders_apart_and_survives_a_stop(spark, tmp_path):
+    stage = Stage(str(tmp_path / "stage"))
+    _write(stage.path("a/hosts.csv"), "host_id,host_name\n1,A\n")
+    _write(stage.path("b/hosts.csv"), "host_id,host_name\n2,B\n")
+    target = str(tmp_path / "hosts")
+    assert load_staged_files(spark, stage, ["a/hosts.csv"], target, HOSTS) == {"a/hosts.csv": 1}
+    # Nothing but the table is written, so a run stopped right after it repeats nothing.
+    assert load_staged_files(spark, stage, ["a/hosts.csv", "b/hosts.csv"], target, HOSTS) == {"b/hosts.csv": 1}
+    assert sorted(r["source_file"] for r in spark.read.parquet(target).collect()) == ["a/hosts.csv", "b/hosts.csv"]
+
+
+def test_strict_staged_load_rejects_a_bad_value(spark, tmp_path):
+    stage = Stage(str(tmp_path / "stage"))
+    _write(stage.path("bad.csv"), "host_id,host_name\n1,A\nsix,B\n")
+    target = str(tmp_path / "hosts")
+    with pytest.raises(Exception, match="six"):
+        load_staged_files(spark, stage, ["bad.csv"], target, HOSTS, strict=True)
+    assert spark.read.parquet(target).count() == 0
+    assert load_staged_files(spark, stage, ["bad.csv"], target, HOSTS) == {"bad.csv": 2}
+
+
+def test_head_of_a_file_with_several_splits(spark, tmp_path):
+    p = str(tmp_path / "many.csv")
+    _write(p, "n,t\n" + "".join(f"{i},{'x' * 50}\n" for i in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        head = read_csv_head(spark, p, 120, T.StructType([T.StructField("n", T.LongType()), T.StructField("t", T.StringType())]))
+        schema = infer_schema_from_head(spark, p, 120, str(tmp_path / "sample"))
+        assert [r["n"] for r in head.collect()] == list(range(120))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert schema.names == ["n", "t"]
+
+
 def test_trip_csvs_map_headers_by_name(spark, tmp_path):
     a = str(tmp_path / "trips_a.csv")
     b = str(tmp_path / "trips_b.csv")
@@ -103,10 +144,10 @@ def test_quoted_lookup_keeps_text_tokens(spark, tmp_path):
     _write(
         p,
         '"LocationID","Borough","Zone","service_zone"\n'
-        '1,"EWR","Newark Airport","EWR"\n'
+        '1,"North","Heron Quay","Ferry"\n'
         '264,"Unknown","NV",\n'
-        '265,"N/A","Outside of NYC","N/A"\n'
-        '266,"Queens","",""\n',
+        '265,"N/A","Beyond the map","N/A"\n'
+        '266,"South","",""\n',
     )
     rows = {r["location_id"]: r for r in read_zone_lookup(spark, p).collect()}
     assert rows[264]["borough"] == "Unknown" and rows[264]["service_zone"] is None

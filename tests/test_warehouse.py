@@ -64,3 +64,50 @@ def test_replay_resumes_after_a_stop(spark, sf0001):
     full = rental.history(staging, "host_id", rental.SNAPSHOT_COLUMNS["hosts"])
     assert _rows(rental.public(resumed)) == _rows(rental.public(full))
     assert rental.committed_labels(spark, root) == set(names)
+
+
+def test_new_files_and_replaced_lookups_are_seen_in_the_same_session(spark, tmp_path):
+    import datetime as dt
+    import shutil
+
+    from strata.operators.incremental import replay_batches
+    from strata.plans.taxi import name_zones
+
+    def day(d):
+        return dt.datetime(2024, 1, d)
+
+    schema = "source_file string, created_at timestamp_ntz"
+
+    def drop(name, rows, into):
+        made = str(tmp_path / f"made_{name}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(made)
+        part = next(p for p in (tmp_path / f"made_{name}").iterdir() if p.suffix == ".parquet")
+        into.mkdir(exist_ok=True)
+        shutil.copy(part, into / f"{name}.parquet")  # arrives from outside Spark
+
+    folder = tmp_path / "staging"
+    drop("f1", [("f1", day(5))], folder)
+    assert replay_batches(spark.read.parquet(str(folder))).count() == 1
+    drop("f2", [("f2", day(4)), ("f2", None), ("f2", day(6))], folder)
+    kept = replay_batches(spark.read.parquet(str(folder))).collect()
+    assert sorted(r["created_at"] for r in kept) == [day(5), day(6)]
+
+    trips = spark.createDataFrame([(1, 1)], "pu_location_id int, do_location_id int")
+    for name in ("old", "new"):
+        zones = str(tmp_path / "zones")
+        spark.createDataFrame([(1, name, name)], "location_id int, borough string, zone string").write.mode("overwrite").parquet(zones)
+        assert name_zones(trips, spark.read.parquet(zones)).first()["pu_zone"] == name
+
+
+def test_refresh_lowers_the_mark_and_takes_late_rows(spark, sf0001):
+    wh = rental.Warehouse(spark, run_dir(spark, "wh_refresh"))
+    staging = {k: rental.staging_of(spark, sf0001, k) for k in rental.KEYS}
+    future = F.when(F.col("booking_id") == staging["bookings"].first()["booking_id"], F.lit("2099-01-01").cast("timestamp_ntz"))
+    wrong = staging | {"bookings": staging["bookings"].withColumn("created_at", F.coalesce(future, "created_at"))}
+    wh.build(wrong)
+    wh.refresh(staging)
+    assert spark.read.parquet(wh.path("bronze_bookings")).count() == staging["bookings"].count()
+    newest = staging["bookings"].filter("listing_id > 0 and nights_booked > 0 and booking_amount >= 0").limit(1)
+    later = newest.withColumns({"booking_id": F.lit("BKnew"), "created_at": F.lit("2031-01-01").cast("timestamp_ntz")})
+    wh.build_bronze("bookings", later)
+    assert wh.build_silver("bookings").filter("booking_id = 'BKnew'").count() == 1
