@@ -20,6 +20,12 @@ _SPLIT = re.compile(r" (?=\S)").split
 _TOGETHER = 64
 
 
+def exact_keys(keys) -> list[int | None]:
+    """64-bit keys sent to Python as text: a null among numbers would turn them
+    into floats."""
+    return [None if k is None else int(k) for k in keys]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of tokenizer ``name`` in ``folder`` (default: ``TOKENIZER_DIR``)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

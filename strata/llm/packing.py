@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.encoder import shared_encoder, tokenizer_file
+from strata.llm.encoder import exact_keys, shared_encoder, tokenizer_file
 from strata.workspace import run_dir, table_path
 
 WINDOW = 2048
@@ -158,9 +158,9 @@ def encode_documents(
                 out = pd.DataFrame(
                     rows, columns=["number", "n", "rest", "rank", "windows", "sums", "rest_crc32", "rest_ids"]
                 )
-                yield out.assign(doc_id=piece["k"].array, part=part)
+                yield out.assign(doc_id=pd.Series(exact_keys(piece["k"]), dtype=object), part=part)
 
-    rows = docs.select(F.col(key).cast("long").alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
+    rows = docs.select(F.col(key).cast("string").alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     schema = (
         "number long, n long, rest long, rank long, windows long, sums array<long>, rest_crc32 long, "
         "rest_ids binary, doc_id long, part long"
@@ -209,10 +209,12 @@ def pack(encoded: DataFrame, id_type: str, window: int = WINDOW) -> DataFrame:
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             where = plan.place(batch["rest"].to_numpy(), batch.pop("rank").to_numpy(), window)
-            yield pd.concat([batch.reset_index(drop=True), where], axis=1)
+            keys = pd.Series(exact_keys(batch.pop("doc_id")), dtype=object, name="doc_id")
+            yield pd.concat([keys, batch.reset_index(drop=True), where], axis=1)
 
     columns = ["doc_id", "part", "number", "n", "rest", "rest_crc32"]
     ranked = rests.join(ahead, ["rest", "part"]).select(*columns, (F.col("ahead") + F.col("rank")).alias("rank"))
+    ranked = ranked.withColumn("doc_id", F.col("doc_id").cast("string"))
     places = ranked.mapInPandas(
         placed,
         "doc_id long, part long, number long, n long, rest long, rest_crc32 long, sequence long, slot long, tape long",
@@ -243,21 +245,20 @@ def pack(encoded: DataFrame, id_type: str, window: int = WINDOW) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for r in batch.itertuples(index=False):
+            for r in batch.assign(doc_id=pd.Series(exact_keys(batch["doc_id"]), dtype=object)).itertuples(index=False):
                 ids = np.frombuffer(r.rest_ids, id_type).astype("<u4")
                 first = window - r.tape % window
                 sequence = r.tape // window + first_taped
                 begin = r.n - r.rest
                 rows.append((r.doc_id, begin, first, zlib.crc32(ids[:first].tobytes()), r.n, sequence, r.tape % window))
                 rows.append((r.doc_id, begin + first, r.rest - first, zlib.crc32(ids[first:].tobytes()), r.n, sequence + 1, 0))
-            out = pd.DataFrame(rows, columns=names)
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=names, dtype=object)
 
     halves = (
         taped.filter(crosses)
         .select("doc_id", "part", "number", "n", "rest", "tape")
         .join(encoded.select("part", "number", "rest_ids"), ["part", "number"])
-        .select("doc_id", "n", "rest", "tape", "rest_ids")
+        .select(F.col("doc_id").cast("string").alias("doc_id"), "n", "rest", "tape", "rest_ids")
         .mapInPandas(cut, combined.schema)
     )
     return whole.unionByName(combined).unionByName(uncut).unionByName(halves)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
+from strata.llm.encoder import exact_keys
 from strata.llm.perfect_hash import mix
 from strata.workspace import run_dir, table_path
 
@@ -141,10 +142,11 @@ def _shingled(docs: DataFrame, path: str, size: int, threshold: float) -> DataFr
                     new = node is not None and node not in seen
                     seen.add(node)
                     rows.append((len(members), node, signatures(members, index) if new else []))
-                out = pd.DataFrame(rows, columns=["n", "node", "signatures"]).astype({"node": "Int64"})
-                yield out.assign(doc_id=part["doc_id"].array)
+                # As objects: a null among them would turn the numbers into floats.
+                out = pd.DataFrame(rows, columns=["n", "node", "signatures"], dtype=object)
+                yield out.assign(doc_id=pd.Series(exact_keys(part["doc_id"]), dtype=object))
 
-    docs.mapInPandas(shingled, "n long, node long, signatures array<long>, doc_id long").write.parquet(path)
+    docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(shingled, "n long, node long, signatures array<long>, doc_id long").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import perfect_hash
-from strata.llm.encoder import shared_encoder, tokenizer_file
+from strata.llm.encoder import exact_keys, shared_encoder, tokenizer_file
 from strata.workspace import run_dir, table_path
 
 # Ids after which a shard is closed (a longer document still stays whole).
@@ -112,8 +112,8 @@ def write_shards(
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                for k, data in zip(part["k"], encoder.encode(part["t"].tolist())):
-                    keys.append(None if pd.isna(k) else int(k))
+                for k, data in zip(exact_keys(part["k"]), encoder.encode(part["t"].tolist())):
+                    keys.append(k)
                     ids.append(data + end)
                     held += len(data) // 4 + 1
                     if held >= shard_ids:
@@ -123,7 +123,7 @@ def write_shards(
             yield pd.DataFrame({"shard": [Shard.pack((partition, number), keys, ids, encoder.id_type)]})
 
     rows = docs.select(F.col(key).alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
-    ordered = rows.repartitionByRange("k").sortWithinPartitions("k", "t")
+    ordered = rows.repartitionByRange("k").sortWithinPartitions("k", "t").withColumn("k", F.col("k").cast("string"))
     # The text writer stores a row's bytes as they are; one row makes one file.
     ordered.mapInPandas(shards, "shard binary").select(F.col("shard").cast("string")).write.option(
         "maxRecordsPerFile", 1
@@ -142,8 +142,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                     continue
                 shard = Shard(content)
                 rows = [(k, s, len(i), zlib.crc32(i.astype("<u4").tobytes())) for k, s, i in shard.documents()]
-                out = pd.DataFrame(rows, columns=["doc_id", "local_start", "n_tokens", "ids_crc32"])
-                out["doc_id"] = out["doc_id"].astype("Int64")
+                # As objects: a null key would turn the others into floats.
+                out = pd.DataFrame(rows, columns=["doc_id", "local_start", "n_tokens", "ids_crc32"], dtype=object)
                 yield out.assign(part=int(shard.order[0]), number=int(shard.order[1]))
 
     files = spark.read.format("binaryFile").load(path).select("content")
