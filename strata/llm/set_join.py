@@ -33,6 +33,9 @@ from strata.workspace import run_dir, table_path
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH_WORDS = 8  # 64 bits each
 
+# Comparing the sketches of a chance pair, against shuffling an index entry.
+_PAIR_COST = 0.02
+
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct ``size``-word shingles.
@@ -75,7 +78,7 @@ def allocate(differ: int, top: int, sets: int) -> tuple[int, int]:
         mean = top / segments
         entries = segments - tolerant + tolerant * (1 + mean)
         chance = math.exp(-2 * mean) * (segments - tolerant + tolerant * (1 + 2 * mean))
-        return sets * (entries + sets * chance)
+        return sets * (entries + _PAIR_COST * sets * chance)
 
     tolerant = min(range((differ + 1) // 2 + 1), key=cost)
     return differ + 1 - tolerant, tolerant
