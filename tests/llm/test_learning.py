@@ -50,7 +50,7 @@ def test_similar_sets_share_an_index_entry_whatever_the_tolerance():
             drop = math.floor(n * 0.2)
             other = np.delete(one, rng.choice(len(one), drop, replace=False))
             if drop:
-                assert set(set_join.signatures(one, index).tolist()) & set(set_join.signatures(other, index).tolist())
+                assert set(set_join.signatures(one, index, 0.8).tolist()) & set(set_join.signatures(other, index, 0.8).tolist())
 
 
 def test_neighbours_leave_out_unusable_vectors_and_order_ties(spark):
