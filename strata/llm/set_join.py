@@ -173,23 +173,20 @@ def _shingled(docs: DataFrame, path: str, size: int, threshold: float) -> DataFr
     return docs.sparkSession.read.parquet(path)
 
 
-def _members(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``node`` and its set for the nodes' documents."""
+def _members(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``node`` and its set for the ``wanted`` documents (``doc_id``)."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                found = [shingle_set(t, size) for t in part["text"]]
+                found = [shingle_set(t, size) for t in batch["text"].iloc[at : at + 500]]
                 yield pd.DataFrame({
-                    "node": part["node"].array, "members": [m.view(np.int64) for m in found],
-                    "check": [int(np.uint64(xxhash.xxh3_64_intdigest(m.tobytes())).view(np.int64)) for m in found],
+                    "node": [int(np.uint64(xxhash.xxh3_64_intdigest(m.tobytes())).view(np.int64)) for m in found],
+                    "members": [m.view(np.int64) for m in found],
                 })
 
-    rows = docs.join(nodes.select("node", "doc_id"), "doc_id").select("node", "text")
-    sets_of = rows.mapInPandas(sets, "node long, members array<long>, check long")
-    # A repeated doc_id may bring another text; only the node's own counts.
-    return sets_of.filter("node = check").drop("check").dropDuplicates(["node"])
+    rows = docs.join(wanted, "doc_id", "left_semi").select("text")
+    return rows.mapInPandas(sets, "node long, members array<long>").dropDuplicates(["node"])
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -242,7 +239,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         used = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        return stored(similar(pairs, _members(docs, nodes.join(used, "node", "left_semi"), size), threshold), name)
+        # Stored first, so that Spark knows its size and need not shuffle texts for a short list.
+        wanted = stored(nodes.join(used, "node", "left_semi").select("doc_id"), f"{name}_documents")
+        return stored(similar(pairs, _members(docs, wanted, size), threshold), name)
 
     entry = Window.partitionBy("entry")
     entries = shingled.select("node", F.explode("signatures").alias("entry"))
