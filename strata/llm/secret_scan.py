@@ -3,7 +3,8 @@
 Every text is scanned as it stands.  Encoded stretches -- URL escapes, Unicode
 escapes, base64, and gzip or zlib data inside base64 -- are unwrapped into
 layers, which go on a worklist and are scanned and unwrapped in turn until
-nothing new appears.  A layer seen before is not taken up again, so cycles end.
+nothing new appears.  A layer equal to one it came from is not taken up again,
+so cycles end, while equal layers in different places are each reported.
 Each layer knows which characters of the original text its characters come
 from; findings are reported there.
 """
@@ -54,12 +55,14 @@ def scan(text: str) -> list[Span]:
 @dataclass
 class Layer:
     """Decoded ``text``; character i stands for ``starts[i]:ends[i]`` of the
-    original, and ``fresh[i]`` tells whether decoding made it."""
+    original, and ``fresh[i]`` tells whether decoding made it.  ``above`` are the
+    texts it came from."""
 
     text: str
     starts: list[int]
     ends: list[int]
     fresh: list[bool]
+    above: tuple[str, ...]
 
 
 def _unpacked(data: bytes) -> bytes:
@@ -86,8 +89,11 @@ def _unescaped(text: str) -> Iterator[tuple[int, int, str]]:
         yield *m.span(), data.decode("utf-8", "replace")
 
 
-def layers_of(text: str) -> Iterator[tuple[str, list[int], list[int], list[bool]]]:
-    """Layers one decoding below ``text``, with positions in ``text``."""
+def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str, list[int], list[int], list[bool]]]:
+    """Layers one decoding below ``text``, with positions in ``text``.
+
+    ``made`` marks the characters that decoding made; base64 that touches none
+    of them stood in the layer above already and was opened there."""
     block: list[tuple[int, int, str]] = []
 
     def opened() -> tuple[str, list[int], list[int], list[bool]]:
@@ -118,6 +124,8 @@ def layers_of(text: str) -> Iterator[tuple[str, list[int], list[int], list[bool]
         yield opened()
 
     for m in _BASE64.finditer(text):
+        if made and not any(made[max(0, m.start() - 1) : m.end() + 1]):
+            continue
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
@@ -137,21 +145,19 @@ def layers_of(text: str) -> Iterator[tuple[str, list[int], list[int], list[bool]
 def hidden(text: str) -> set[Span]:
     """Secrets that appear only after decoding, at their place in ``text``."""
     found: set[Span] = set()
-    seen: set[str] = {text}
-    work = [Layer(*layer) for layer in layers_of(text)]
+    work = [Layer(*layer, (text,)) for layer in layers_of(text)]
     while work:
         layer = work.pop()
-        if layer.text in seen:
+        if layer.text in layer.above:
             continue
-        seen.add(layer.text)
         for kind, start, end in scan(layer.text):
             if any(layer.fresh[start:end]):
                 found.add((kind, layer.starts[start], max(layer.ends[start:end])))
-        for inner, starts, ends, fresh in layers_of(layer.text):
+        for inner, starts, ends, fresh in layers_of(layer.text, layer.fresh):
             work.append(
                 Layer(
                     inner, [layer.starts[i] for i in starts], [layer.ends[i - 1] for i in ends],
-                    [f or layer.fresh[i] for f, i in zip(fresh, starts)],
+                    [f or layer.fresh[i] for f, i in zip(fresh, starts)], (*layer.above, layer.text),
                 )
             )
     return found

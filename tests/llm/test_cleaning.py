@@ -29,6 +29,12 @@ def test_secret_is_found_through_encodings(hide):
     assert spans and all(kind == "access" and 7 <= start < end <= 7 + len(hidden) for kind, start, end in spans)
 
 
+def test_equal_hidden_secrets_are_each_found():
+    line = wrapped(f"the key {KEY} here")
+    spans = secret_scan.hidden(f"{line}, {line}, {line}")
+    assert sorted(start // (len(line) + 2) for _, start, _ in spans) == [0, 1, 2]
+
+
 def test_plain_secrets_and_clean_text(spark):
     texts = [f'é Token = "{"a1" * 15}" x', "password: abc", None, "", KEY, "plain words " * 5000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
