@@ -37,9 +37,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
-# Plain characters kept on either side of escapes, so that a name in front of an
-# escaped value is seen with it.
-_CONTEXT = 64
+# What a secret or a base64 stretch could fill on either side of an escape: the
+# rest of a value or name, and past a separator the other one.  It reads the same
+# in both directions.
+_REACH = re.compile(r"""[A-Za-z0-9+/_.=:-]*+["']?+\x20*+[:=]?+\x20*+["']?+[A-Za-z0-9+/_.=:-]*+""")
 # A compressed layer may unpack to this many bytes; a larger one is not text
 # that somebody pasted and is left packed.
 MAX_UNPACKED = 32_000_000
@@ -101,8 +102,8 @@ def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str,
         starts: list[int] = []
         ends: list[int] = []
         fresh: list[bool] = []
-        at = max(0, block[0][0] - _CONTEXT)
-        stops = [*block, (min(len(text), block[-1][1] + _CONTEXT), 0, "")]
+        at = len(text) - _REACH.match(backwards, len(text) - block[0][0]).end()
+        stops = [*block, (reach, 0, "")]
         for start, end, plain in stops:
             chars.append(text[at:start])
             starts += range(at, start)
@@ -115,11 +116,14 @@ def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str,
             at = end
         return "".join(chars), starts, ends, fresh
 
+    backwards, reach = "", 0
     for piece in _unescaped(text):
-        if block and piece[0] - block[-1][1] > 2 * _CONTEXT:
+        backwards = backwards or text[::-1]
+        if block and piece[0] > reach:
             yield opened()
             block = []
         block.append(piece)
+        reach = _REACH.match(text, piece[1]).end()
     if block:
         yield opened()
 

@@ -35,6 +35,14 @@ def test_equal_hidden_secrets_are_each_found():
     assert sorted(start // (len(line) + 2) for _, start, _ in spans) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("text", [
+    "token%3D" + "v" * 200, "token=" + "v" * 100 + "%2B" + "w" * 100, 'token%22 : "' + "v" * 200, "token" + " " * 90 + "%3D" + " " * 90 + "v" * 9,
+])
+def test_escapes_inside_long_secrets_hide_no_part(text):  # made-up values
+    spans = {*secret_scan.scan(f"a, {text}, b"), *secret_scan.hidden(f"a, {text}, b")}
+    assert secret_scan.redacted(f"a, {text}, b", spans) == "a, [SECRET], b"
+
+
 def test_plain_secrets_and_clean_text(spark):
     texts = [f'é Token = "{"a1" * 15}" x', "password: abc", None, "", KEY, "plain words " * 5000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
