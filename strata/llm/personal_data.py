@@ -1,12 +1,14 @@
 """Personal data: found by pattern, then by what the corpus gives away.
 
-Emails, IP addresses, card and phone numbers are protected entities.  Words
-near them may reveal them even after they are masked: the corpus tells how
-strongly.  For entity e and term t the disclosure is
+Emails, IP addresses, card and phone numbers are protected entities.  Words of
+the same document may reveal them even after they are masked: the corpus tells
+how strongly.  For entity e and term t the disclosure is
 
-    PMI(e, t) / IC(e) = log(n(e,t) N / (n(e) n(t))) / log(N / n(e))
+    PMI(e, t) / IC(e) = 1 + log P(e | t) / log(N / n(e))
 
-which is 1 for a term that never occurs without e.  In documents naming e,
+which nears 1 for a term that never occurs without e.  P(e | t) is estimated as
+(n(e,t) + P(e)) / (n(t) + 1), as if t had been seen once more, with e as often as
+anywhere: few occurrences count, but for less than many.  In documents naming e,
 terms above one threshold are removed and those above a lower one generalised.
 Only DataFrame functions are used.
 """
@@ -38,10 +40,6 @@ SIGNS = {
     "phone": lambda text: F.contains(text, F.lit("+")),
 }
 
-# Characters on either side of an entity that count as its surroundings.
-NEAR = 60
-# Different surroundings in which a term must occur with an entity.
-MIN_CONTEXTS = 3
 REMOVE_AT = 0.9
 GENERALISE_AT = 0.75
 
@@ -100,38 +98,26 @@ def entities(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Distinct lower-case words of four letters and more."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) > 3)
+    """Distinct lower-case words."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), "")
 
 
 def disclosures(docs: DataFrame, mentions: DataFrame, text: str) -> DataFrame:
-    """(entity, term, disclosure) of terms above ``GENERALISE_AT``.
+    """(entity_set, term, disclosure) of terms above ``GENERALISE_AT``.
 
-    ``mentions`` has one row per entity occurrence with its surroundings;
-    equal surroundings, as in copied documents, count once.
+    ``mentions`` has a row for every document and set of entities in it, with
+    ``n_entity``, the documents that name the set, and the document's ``terms``.
     """
-    spark = docs.sparkSession
-    near = mentions.select("entity", "around").distinct()
     pairs = (
-        near.select("entity", "around", F.explode(words("around")).alias("term"))
-        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= MIN_CONTEXTS)
-    )
-    path = run_dir(spark, "disclosing_terms")
-    pairs.write.parquet(path)
-    # Stored, so that Spark knows the size and ships the terms only if small.
-    pairs = spark.read.parquet(path)
-    of_corpus = (
-        docs.select(F.explode(words(F.col(text))).alias("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi")
-        .groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+        mentions.select("entity_set", "n_entity", F.explode("terms").alias("term"))
+        .groupBy("entity_set", "n_entity", "term").agg(F.count(F.lit(1)).alias("together"))
     )
-    of_entity = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    total = docs.agg(F.count(F.lit(1)).alias("n"))
-    both = F.least("together", "n_term")
-    alone = F.log(F.col("n") / F.col("n_entity"))
+    of_corpus = docs.select(F.explode(words(F.col(text))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    share = F.col("n_entity") / F.lit(docs.count())
+    given_term = (F.col("together") + share) / (F.col("n_term") + 1)
     return (
-        pairs.join(of_corpus, "term").join(of_entity, "entity").withColumn("n", F.lit(total.first()[0]))
-        .select("entity", "term", (F.log(both * F.col("n") / (F.col("n_entity") * F.col("n_term"))) / alone).alias("disclosure"))
+        pairs.filter(share < 1).join(of_corpus, "term")
+        .select("entity_set", "term", (1 - F.log(given_term) / F.log(share)).alias("disclosure"))
         .filter(F.col("disclosure") >= GENERALISE_AT)
     )
 
@@ -162,17 +148,30 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     found = rows.withColumn("base", entities(F.col("text")))
 
     path = run_dir(spark, "entity_mentions")
-    start, end = F.col("e.start").cast("int"), F.col("e.end").cast("int")
-    before = F.substring(F.col("text"), F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
-    after = F.substring(F.col("text"), end + 1, F.lit(NEAR))
+    named = F.array_distinct(F.transform("base", lambda e: F.xxhash64(e["kind"], e["value"])))
+    (
+        found.filter(F.size("base") > 0)
+        .select("doc_id", F.monotonically_increasing_id().alias("row"), named.alias("entities"), words(F.regexp_replace("text", PATTERNS["email"], " ")).alias("terms"))
+        .write.parquet(path)
+    )
+    naming = spark.read.parquet(path)
+    # Entities named by the same documents disclose alike and are counted as one.
+    path = run_dir(spark, "entity_sets")
     (
-        found.filter(F.size("base") > 0).select("doc_id", "text", F.explode("base").alias("e"))
-        .select("doc_id", F.xxhash64("e.kind", "e.value").alias("entity"), F.concat_ws(" \n ", before, after).alias("around"))
+        naming.select("row", F.explode("entities").alias("entity"))
+        .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.sum(F.xxhash64("row").cast("decimal(20,0)")).alias("entity_set"))
         .write.parquet(path)
     )
+    mentions = (
+        naming.select("doc_id", "row", F.explode("entities").alias("entity")).join(spark.read.parquet(path), "entity")
+        .select("doc_id", "row", "entity_set", "n_entity").distinct()
+    )
+    path = run_dir(spark, "sets_by_document")
+    mentions.write.parquet(path)
     mentions = spark.read.parquet(path)
+    with_words = mentions.join(naming.select("row", "terms"), "row")
     terms = (
-        mentions.select("doc_id", "entity").distinct().join(disclosures(rows, mentions, "text"), "entity")
+        with_words.select("doc_id", "entity_set", F.explode("terms").alias("term")).join(disclosures(rows, with_words, "text"), ["entity_set", "term"])
         .groupBy("doc_id").agg(
             F.collect_set("term").alias("terms"),
             F.collect_set(F.when(F.col("disclosure") >= REMOVE_AT, F.col("term"))).alias("removed"),

@@ -61,6 +61,13 @@ def test_personal_data_positions_and_terms(spark):
     assert "term:6:13,term:14:20" in found[0]["listed"] and "Zebulon" not in found[0]["clean"] and "[EMAIL]" in found[0]["clean"]
 
 
+def test_words_far_from_an_entity_named_once_disclose_it(spark):
+    texts = ["Kim Quux " + "lorem ipsum " * 40 + "kq@made.example"] + ["Kim and lorem ipsum"] * 200  # made-up person
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = personal_data.sanitise(docs).filter("doc_id = 0").first()["clean"]
+    assert clean == "Kim [WORD] " + "lorem ipsum " * 40 + "[EMAIL]"
+
+
 def test_url_rules_and_patterns(spark):
     urls = {
         "http://WWW.Example.com/en/1": ("allow", "www.example.com/en/"), "http://m.example.com/en/": ("block", "example.com/en/"),
