@@ -12,9 +12,9 @@ from; findings are reported there.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote_to_bytes
@@ -35,12 +35,21 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 may be wrapped into lines, the last of any length.
+_WRAP = r"[\x20\t\r]*+\n[\x20\t\r]*+"
+_BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:{_WRAP}[A-Za-z0-9+/_-]{{16,}}+)*+(?:{_WRAP}[A-Za-z0-9+/_-]++)?+={{0,2}}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]++=*+")
+_PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+# Decoded data without any of these holds neither a secret nor a further layer.
+_SIGNS = re.compile(
+    rb"AKIA|[0-9a-f]{24}|(?i:password|passwd|secret|token|api_?key)|%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|[A-Za-z0-9+/_-]{16}|"
+    + _PACKED.pattern
+)
 
 # What a secret or a base64 stretch could fill on either side of an escape: the
 # rest of a value or name, and past a separator the other one.  It reads the same
 # in both directions.
-_REACH = re.compile(r"""[A-Za-z0-9+/_.=:-]*+["']?+\x20*+[:=]?+\x20*+["']?+[A-Za-z0-9+/_.=:-]*+""")
+_REACH = re.compile(rf"""[A-Za-z0-9+/_.=:-]*+(?:{_WRAP}[A-Za-z0-9+/_.=:-]{{16,}}+)*+(?:{_WRAP}[A-Za-z0-9+/_-]++)?+["']?+\x20*+[:=]?+\x20*+["']?+[A-Za-z0-9+/_.=:-]*+""")
 # A compressed layer may unpack to this many bytes; a larger one is not text
 # that somebody pasted and is left packed.
 MAX_UNPACKED = 32_000_000
@@ -90,6 +99,32 @@ def _unescaped(text: str) -> Iterator[tuple[int, int, str]]:
         yield *m.span(), data.decode("utf-8", "replace")
 
 
+def _base64_layers(lines: list[re.Match]) -> Iterator[tuple[str, list[int], list[int], list[bool]]]:
+    """What ``lines`` of base64 stand for, read as one run.
+
+    A path or a name may stand directly before the data, so each of the four
+    places where a group of characters can start is tried.  Secrets and further
+    encodings are ASCII, so bytes are taken as characters one by one."""
+    body = "".join(line[0] for line in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    places: list[int] = []
+    for shift in range(4):
+        size = len(body) - shift
+        size -= size % 4 == 1
+        data = base64.b64decode(body[shift : shift + size] + "=" * (-size % 4)) if size > 1 else b""
+        if not _SIGNS.search(data):
+            continue
+        places = places or [i for line in lines for i in range(*line.span())]
+        n = len(data)  # three bytes stand in four characters
+        starts = [places[shift + i // 3 * 4] for i in range(n)]
+        yield data.decode("latin-1"), starts, [places[min(len(places), shift + i // 3 * 4 + 4) - 1] + 1 for i in range(n)], [True] * n
+        for m in _PACKED.finditer(data):
+            plain = _unpacked(packed := data[m.start() :])
+            if plain is not packed:
+                n = len(plain)
+                yield plain.decode("latin-1"), [starts[m.start()]] * n, [places[-1] + 1] * n, [True] * n
+                break
+
+
 def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str, list[int], list[int], list[bool]]]:
     """Layers one decoding below ``text``, with positions in ``text``.
 
@@ -130,20 +165,9 @@ def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str,
     for m in _BASE64.finditer(text):
         if made and not any(made[max(0, m.start() - 1) : m.end() + 1]):
             continue
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-            plain = _unpacked(data)
-            decoded = plain.decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if not decoded or sum(c.isprintable() or c.isspace() for c in decoded) < len(decoded):
-            continue
-        start, end, n = *m.span(), len(decoded)
-        if plain is data and decoded.isascii():  # three characters stand in four
-            yield decoded, [start + i // 3 * 4 for i in range(n)], [min(end, start + i // 3 * 4 + 4) for i in range(n)], [True] * n
-        else:
-            yield decoded, [start] * n, [end] * n, [True] * n
+        lines = [*_LINE.finditer(text, *m.span())]
+        for run in [lines] if len(lines) == 1 else [*([line] for line in lines), lines]:
+            yield from _base64_layers(run)
 
 
 def hidden(text: str) -> set[Span]:
@@ -164,7 +188,26 @@ def hidden(text: str) -> set[Span]:
                     [f or layer.fresh[i] for f, i in zip(fresh, starts)], (*layer.above, layer.text),
                 )
             )
-    return found
+    return _separate(text, found)
+
+
+def _separate(text: str, found: set[Span]) -> set[Span]:
+    """``found`` without spans over several lines that smaller ones make up:
+    lines that are each encoded on their own also read as one run."""
+    kept = set()
+    ordered = sorted(found)
+    for span in ordered:
+        kind, start, end = span
+        at = start
+        if "\n" in text[start:end]:
+            for other, s, e in ordered[bisect_left(ordered, (kind, start, 0)) :]:
+                if other != kind or s >= end or text[at:s].strip():
+                    break
+                if e <= end and (s, e) != (start, end):
+                    at = max(at, e)
+        if text[at:end].strip():
+            kept.add(span)
+    return kept
 
 
 def redacted(text: str, spans: set[Span]) -> str:

@@ -2,7 +2,10 @@
 
 import base64
 import gzip
+import random
+import textwrap
 import urllib.parse
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +46,20 @@ def test_escapes_inside_long_secrets_hide_no_part(text):  # made-up values
     assert secret_scan.redacted(f"a, {text}, b", spans) == "a, [SECRET], b"
 
 
+@pytest.mark.parametrize("before", ["", "/files/", "key_", "a-", "ab/"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+def test_wrapped_base64_is_read_as_one_run(before, pack):
+    data = pack(f"{'some words ' * 3}the key {KEY} here {random.Random(1).randbytes(90).hex(' ')}".encode())
+    lines = textwrap.wrap(base64.b64encode(data).decode(), 64)
+    text = f"see {before}" + "\r\n".join(lines) + "\nend"
+    assert KEY not in text and [kind for kind, *_ in secret_scan.hidden(text)] == ["access"]
+
+
+def test_encoded_lines_keep_their_own_places():
+    line = wrapped("token=madeup")
+    assert secret_scan.hidden(f"{line}\n{line}\n{line}") == {("assign", i * 17, i * 17 + 16) for i in range(3)}
+
+
 def test_plain_secrets_and_clean_text(spark):
     texts = [f'é Token = "{"a1" * 15}" x', "password: abc", None, "", KEY, "plain words " * 5000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
