@@ -3,8 +3,9 @@
 Every text is scanned as it stands.  Encoded stretches -- URL escapes, Unicode
 escapes, base64, and gzip or zlib data inside base64 -- are unwrapped into
 layers, which go on a worklist and are scanned and unwrapped in turn until
-nothing new appears.  A layer equal to one it came from is not taken up again,
-so cycles end, while equal layers in different places are each reported.
+nothing new appears.  Compressed data is unpacked and scanned block by block.
+Only unpacking makes a text longer, so data that unpacks to itself is the one
+cycle there can be, and it is not taken up again.
 Each layer knows which characters of the original text its characters come
 from; findings are reported there.
 """
@@ -12,10 +13,11 @@ from; findings are reported there.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
-from bisect import bisect_left
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote_to_bytes
 
@@ -50,9 +52,10 @@ _SIGNS = re.compile(
 # rest of a value or name, and past a separator the other one.  It reads the same
 # in both directions.
 _REACH = re.compile(rf"""[A-Za-z0-9+/_.=:-]*+(?:{_WRAP}[A-Za-z0-9+/_.=:-]{{16,}}+)*+(?:{_WRAP}[A-Za-z0-9+/_-]++)?+["']?+\x20*+[:=]?+\x20*+["']?+[A-Za-z0-9+/_.=:-]*+""")
-# A compressed layer may unpack to this many bytes; a larger one is not text
-# that somebody pasted and is left packed.
-MAX_UNPACKED = 32_000_000
+# The same before the end of a block, where escapes may stand in between.
+_OPEN_END = re.compile(_REACH.pattern.replace("=:-]", r"=:%\\-]"))
+# Unpacked characters scanned at a time.
+BLOCK = 1 << 20
 
 
 def scan(text: str) -> list[Span]:
@@ -65,28 +68,91 @@ def scan(text: str) -> list[Span]:
 @dataclass
 class Layer:
     """Decoded ``text``; character i stands for ``starts[i]:ends[i]`` of the
-    original, and ``fresh[i]`` tells whether decoding made it.  ``above`` are the
-    texts it came from."""
+    original, and ``fresh[i]`` tells whether decoding made it.  Compressed data
+    is kept packed, as one character."""
 
-    text: str
+    text: str | bytes
     starts: list[int]
     ends: list[int]
     fresh: list[bool]
-    above: tuple[str, ...]
 
 
-def _unpacked(data: bytes) -> bytes:
-    """``data`` decompressed while it is gzip or zlib data."""
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
+class Unpacked:
+    """Blocks of what gzip or zlib data stands for, one member after another, up
+    to where it breaks off.  ``whole`` is the length of the complete members."""
+
+    def __init__(self, packed: Iterable[bytes]):
+        self.packed, self.whole = packed, 0
+
+    def __iter__(self) -> Iterator[bytes]:
+        self.whole = read = 0
         unpacker = zlib.decompressobj(47)
-        try:
-            inner = unpacker.decompress(data, MAX_UNPACKED)
-        except zlib.error:
+        for data in self.packed:
+            read += len(data)
+            more = True
+            while more:
+                try:
+                    plain = unpacker.decompress(data, BLOCK)
+                except zlib.error:
+                    return
+                if plain:
+                    yield plain
+                if unpacker.eof:
+                    data = unpacker.unused_data
+                    self.whole = read - len(data)
+                    unpacker = zlib.decompressobj(47)
+                    more = bool(data)
+                else:
+                    data = unpacker.unconsumed_tail
+                    more = bool(data) or len(plain) == BLOCK
+
+
+def _slices(data: bytes) -> list[bytes]:
+    """``data`` in short pieces, so that damage costs no more than one."""
+    return [data[i : i + 64] for i in range(0, len(data), 64)]
+
+
+def _kinds_packed(data: bytes, above: frozenset[bytes]) -> set[str]:
+    """Kinds of secrets in compressed ``data``, which came from data with the
+    digests ``above``."""
+    blocks: Iterable[bytes] = _slices(data)
+    while True:
+        name = hashlib.sha256()
+        for block in blocks:
+            name.update(block)
+        if name.digest() in above:
+            return set()
+        above |= {name.digest()}
+        inner = Unpacked(blocks)
+        first = next(iter(inner), None)
+        if first is None:  # text that only begins like compressed data
             break
-        if unpacker.unconsumed_tail or inner == data:
+        blocks = inner
+        if not _PACKED.match(first):
             break
-        data = inner
-    return data
+
+    found: set[str] = set()
+    parts: list[str] = []
+    size, enough = 0, BLOCK
+
+    def scanned() -> str:
+        text = "".join(parts)
+        found.update(kind for kind, *_ in scan(text))
+        found.update(kind for kind, *_ in hidden(text, above))
+        return text
+
+    for block in blocks:
+        parts.append(block.decode("latin-1"))
+        size += len(block)
+        if size >= enough:
+            text = scanned()
+            if len(found) == len(KINDS):
+                return found
+            # What may go on in the next block is scanned again with it.
+            size = _OPEN_END.match(text[::-1]).end()
+            parts, enough = [text[len(text) - size :]], max(BLOCK, 2 * size)
+    scanned()
+    return found
 
 
 def _unescaped(text: str) -> Iterator[tuple[int, int, str]]:
@@ -99,33 +165,48 @@ def _unescaped(text: str) -> Iterator[tuple[int, int, str]]:
         yield *m.span(), data.decode("utf-8", "replace")
 
 
-def _base64_layers(lines: list[re.Match]) -> Iterator[tuple[str, list[int], list[int], list[bool]]]:
-    """What ``lines`` of base64 stand for, read as one run.
+def _decoded(lines: list[re.Match]) -> Iterator[tuple[bytearray, list[int], list[int]]]:
+    """What ``lines`` of base64 stand for, read as one run, with positions.
 
     A path or a name may stand directly before the data, so each of the four
-    places where a group of characters can start is tried.  Secrets and further
-    encodings are ASCII, so bytes are taken as characters one by one."""
+    places where a group of characters can start is tried."""
     body = "".join(line[0] for line in lines).rstrip("=").replace("-", "+").replace("_", "/")
     places: list[int] = []
     for shift in range(4):
         size = len(body) - shift
         size -= size % 4 == 1
         data = base64.b64decode(body[shift : shift + size] + "=" * (-size % 4)) if size > 1 else b""
-        if not _SIGNS.search(data):
-            continue
-        places = places or [i for line in lines for i in range(*line.span())]
-        n = len(data)  # three bytes stand in four characters
-        starts = [places[shift + i // 3 * 4] for i in range(n)]
-        yield data.decode("latin-1"), starts, [places[min(len(places), shift + i // 3 * 4 + 4) - 1] + 1 for i in range(n)], [True] * n
-        for m in _PACKED.finditer(data):
-            plain = _unpacked(packed := data[m.start() :])
-            if plain is not packed:
-                n = len(plain)
-                yield plain.decode("latin-1"), [starts[m.start()]] * n, [places[-1] + 1] * n, [True] * n
-                break
-
-
-def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str, list[int], list[int], list[bool]]]:
+        if _SIGNS.search(data):
+            places = places or [i for line in lines for i in range(*line.span())]
+            groups = [shift + i // 3 * 4 for i in range(len(data))]  # three bytes stand in four characters
+            yield bytearray(data), [places[i] for i in groups], [places[min(len(places), i + 4) - 1] + 1 for i in groups]
+
+
+def _base64_layers(runs: list[list[re.Match]]) -> Iterator[tuple[str | bytes, list[int], list[int], list[bool]]]:
+    """Compressed data and text in ``runs`` of base64.  Secrets and further
+    encodings are ASCII, so bytes are taken as characters one by one."""
+    decoded = [layer for run in runs for layer in _decoded(run)]
+    packed = []
+    for data, starts, ends in decoded:
+        at = 0
+        while m := _PACKED.search(data, at):
+            at = m.start()
+            inner = Unpacked(_slices(bytes(data[at:])))
+            if any([len(block) for block in inner]):
+                end = at + inner.whole if inner.whole else len(data)
+                yield bytes(data[at:end]), [starts[at]], [ends[end - 1]], [True]
+                if inner.whole:
+                    packed.append((starts[at], ends[end - 1]))
+            at += inner.whole or 1
+    for data, starts, ends in decoded:
+        for start, end in packed:  # compressed bytes only look like text by chance
+            first, last = bisect_right(ends, start), bisect_left(starts, end)
+            data[first:last] = bytes(max(0, last - first))
+        if _SIGNS.search(data):
+            yield data.decode("latin-1"), starts, ends, [True] * len(data)
+
+
+def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str | bytes, list[int], list[int], list[bool]]]:
     """Layers one decoding below ``text``, with positions in ``text``.
 
     ``made`` marks the characters that decoding made; base64 that touches none
@@ -166,17 +247,18 @@ def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str,
         if made and not any(made[max(0, m.start() - 1) : m.end() + 1]):
             continue
         lines = [*_LINE.finditer(text, *m.span())]
-        for run in [lines] if len(lines) == 1 else [*([line] for line in lines), lines]:
-            yield from _base64_layers(run)
+        yield from _base64_layers([lines] if len(lines) == 1 else [*([line] for line in lines), lines])
 
 
-def hidden(text: str) -> set[Span]:
-    """Secrets that appear only after decoding, at their place in ``text``."""
+def hidden(text: str, above: frozenset[bytes] = frozenset()) -> set[Span]:
+    """Secrets that appear only after decoding, at their place in ``text``.
+    ``above`` are digests of the compressed data that ``text`` came from."""
     found: set[Span] = set()
-    work = [Layer(*layer, (text,)) for layer in layers_of(text)]
+    work = [Layer(*layer) for layer in layers_of(text)]
     while work:
         layer = work.pop()
-        if layer.text in layer.above:
+        if isinstance(layer.text, bytes):
+            found.update((kind, layer.starts[0], layer.ends[0]) for kind in _kinds_packed(layer.text, above))
             continue
         for kind, start, end in scan(layer.text):
             if any(layer.fresh[start:end]):
@@ -185,7 +267,7 @@ def hidden(text: str) -> set[Span]:
             work.append(
                 Layer(
                     inner, [layer.starts[i] for i in starts], [layer.ends[i - 1] for i in ends],
-                    [f or layer.fresh[i] for f, i in zip(fresh, starts)], (*layer.above, layer.text),
+                    [f or layer.fresh[i] for f, i in zip(fresh, starts)],
                 )
             )
     return _separate(text, found)

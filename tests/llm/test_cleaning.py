@@ -55,6 +55,15 @@ def test_wrapped_base64_is_read_as_one_run(before, pack):
     assert KEY not in text and [kind for kind, *_ in secret_scan.hidden(text)] == ["access"]
 
 
+@pytest.mark.parametrize("parts", [
+    ["plain words, " * 3_000_000, KEY], ["z" * (secret_scan.BLOCK - 9) + " " + KEY], ["first", "second " + KEY], ["x" * 1_500_000 + "%41" + KEY[1:]],
+    [gzip.compress(b"word " * 1_000_000 + wrapped(KEY).encode()).decode("latin-1")],
+])
+def test_compressed_data_is_scanned_to_its_end(parts):
+    text = "see " + base64.b64encode(b"".join(gzip.compress(p.encode("latin-1")) for p in parts)).decode()
+    assert secret_scan.hidden(text) == {("access", 4, len(text))}
+
+
 def test_encoded_lines_keep_their_own_places():
     line = wrapped("token=madeup")
     assert secret_scan.hidden(f"{line}\n{line}\n{line}") == {("assign", i * 17, i * 17 + 16) for i in range(3)}
