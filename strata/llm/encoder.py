@@ -10,11 +10,18 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 
 _SPLIT = re.compile(r" (?=\S)").split
+_WIDE_GAP = re.compile(r" \s").search
+# Words made of plain letters, with full stops, commas and single line breaks
+# between them: every tokenizer in use breaks them into exactly these pieces.
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf" ?[{_LETTER}]++(?:(?:[.,]++\n?|\n)[{_LETTER}]++)*+[.,]*+").fullmatch
+_PIECES = re.compile(rf" ?[{_LETTER}]+|[.,]+|\n").findall
 
 # Chunks sent to the library as one string, joined by a special token.
 _TOGETHER = 64
@@ -35,18 +42,31 @@ class ChunkEncoder:
     """Texts to little-endian unsigned 32-bit ids, equal to encoding each whole
     text with ``add_special_tokens=False``.
 
-    ``memo_chunks`` bounds the remembered chunks (about 0.2 kB each); when
-    full, the memory starts afresh.
+    A chunk is remembered under its text without the space before it; the
+    chunk at the start of a text, which has none, under its text with one.
+    ``memo_chunks`` bounds each of the two generations of remembered chunks
+    (about 0.2 kB a chunk): when the younger is full it becomes the older, and
+    chunks not met again since are forgotten.
     """
 
-    def __init__(self, path: str, separator: str = "<|endoftext|>", memo_chunks: int = 800_000):
+    def __init__(self, path: str, separator: str = "<|endoftext|>", memo_chunks: int = 200_000):
+        # Spark's tasks use every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenize = self._tokenizer.model.tokenize
         self._separator = separator
         self._separator_id = self._tokenizer.token_to_id(separator)
         self._limit = memo_chunks
-        self._memo: dict[str, bytes] = {}
+        self._young: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+        # What the model sees for a letter, and for the space before a word.
+        normalize = getattr(self._tokenizer.normalizer, "normalize_str", str)
+        seen_as = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTER}]", c)]
+        self._letters = str.maketrans({c: seen_as(normalize(c))[0][0] for c in letters})
+        self._space = seen_as(" a")[0][0][:-1]
 
     @property
     def id_type(self) -> str:
@@ -56,32 +76,63 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = []
         for text in texts:
-            head, *rest = _SPLIT(text)
-            parts.append([head, *[" " + r for r in rest]])
-        new = set().union(*parts).difference(self._memo)
-        if len(self._memo) + len(new) > self._limit:
-            self._memo = {}
+            chunks = _SPLIT(text) if _WIDE_GAP(text) else text.split(" ")
+            chunks[0] = " " + chunks[0]
+            parts.append(chunks)
+        new = set().union(*parts).difference(self._young)
+        if len(self._young) + len(new) > self._limit:
+            self._old, self._young = self._young, {}
             new = set().union(*parts)
         self._learn(new)
-        ids_of = self._memo.__getitem__
+        ids_of = self._young.__getitem__
         return [b"".join(map(ids_of, p)) for p in parts]
 
     def _learn(self, chunks: set[str]) -> None:
+        """Remember the ids of ``chunks``."""
+        young, old = self._young, self._old
+        plain, others = [], []
+        for chunk in chunks:
+            if chunk in old:
+                young[chunk] = old[chunk]
+            else:
+                (plain if _PLAIN(chunk) else others).append(chunk)
+        self._ask_library(others)
+        for chunk in plain:
+            first, *rest = _PIECES(chunk)
+            ids = self._piece(first)
+            young[chunk] = b"".join([ids, *[self._piece(" " + r) for r in rest]]) if rest else ids
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a run of letters, of marks or of one line break."""
+        ids = self._young.get(piece)
+        if ids is None:
+            word = piece.lstrip(" ")
+            if word.isalpha():
+                word = word.translate(self._letters)
+                found = [t.id for t in self._tokenize(word if piece[0] == " " else self._space + word)]
+            else:
+                found = self._tokenizer.encode(word, add_special_tokens=False).ids
+            ids = self._young[piece] = struct.pack(f"<{len(found)}I", *found)
+        return ids
+
+    def _ask_library(self, chunks: list[str]) -> None:
+        text_of = {c: c[1:] if c[0] == " " else " " + c for c in chunks if c}
+        text_of.update({c: " " for c in chunks if not c})
+        odd = [c for c in chunks if "<|" in c]
         plain = [c for c in chunks if "<|" not in c]
         groups = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
         joined = self._tokenizer.encode_batch_fast(
-            [self._separator.join(g) for g in groups], add_special_tokens=False
+            [self._separator.join(map(text_of.__getitem__, g)) for g in groups], add_special_tokens=False
         )
         for group, encoding in zip(groups, joined):
             ids = np.array(encoding.ids, "<u4")
             ends = [*np.flatnonzero(ids == self._separator_id).tolist(), len(ids)]
             data, start = ids.tobytes(), 0
             for chunk, end in zip(group, ends):
-                self._memo[chunk] = data[4 * start : 4 * end]
+                self._young[chunk] = data[4 * start : 4 * end]
                 start = end + 1
-        odd = [c for c in chunks if "<|" in c]
-        for chunk, encoding in zip(odd, self._tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            self._memo[chunk] = np.array(encoding.ids, "<u4").tobytes()
+        for chunk, encoding in zip(odd, self._tokenizer.encode_batch_fast([text_of[c] for c in odd], add_special_tokens=False)):
+            self._young[chunk] = np.array(encoding.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -46,7 +46,7 @@ FEATURES = (
 class WordMarks(dict):
     """Marks of words, worked out once per word and kept (bounded)."""
 
-    def __init__(self, strong: frozenset[str], mild: frozenset[str], keep: int = 1_000_000):
+    def __init__(self, strong: frozenset[str], mild: frozenset[str], keep: int = 300_000):
         super().__init__()
         self.strong, self.mild, self.keep = strong, mild, keep
 

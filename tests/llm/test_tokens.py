@@ -14,7 +14,7 @@ from strata.workspace import run_dir
 # Made-up texts, among them odd white space, escapes and special tokens.
 TEXTS = [
     "A plain line.", "", None, "  two  spaces \n\n and\ttabs ", "<|endoftext|> inside<|endoftext|>", "é́ ²x, 3.14 it's",
-    "long " * 3000, "A plain line.", "x\x1cy z",
+    "long " * 3000, "A plain line.", "x\x1cy z", "Ends. \nStarts,\nÉté.\n\nIt'LL b.c., ½ ªº", " lead", "trail ", "\nab.,\n",
 ]
 SCHEMA = "doc_id long, text string, lang string, rank long"
 
