@@ -54,16 +54,16 @@ class ChunkEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenize = self._tokenizer.model.tokenize
+        self.tokenizer = Tokenizer.from_file(path)
+        self._tokenize = self.tokenizer.model.tokenize
         self._separator = separator
-        self._separator_id = self._tokenizer.token_to_id(separator)
+        self._separator_id = self.tokenizer.token_to_id(separator)
         self._limit = memo_chunks
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
         # What the model sees for a letter, and for the space before a word.
-        normalize = getattr(self._tokenizer.normalizer, "normalize_str", str)
-        seen_as = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        normalize = getattr(self.tokenizer.normalizer, "normalize_str", str)
+        seen_as = self.tokenizer.pre_tokenizer.pre_tokenize_str
         letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTER}]", c)]
         self._letters = str.maketrans({c: seen_as(normalize(c))[0][0] for c in letters})
         self._space = seen_as(" a")[0][0][:-1]
@@ -71,7 +71,7 @@ class ChunkEncoder:
     @property
     def id_type(self) -> str:
         """Smallest unsigned numpy type that holds every id."""
-        return "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        return "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = []
@@ -111,7 +111,7 @@ class ChunkEncoder:
                 word = word.translate(self._letters)
                 found = [t.id for t in self._tokenize(word if piece[0] == " " else self._space + word)]
             else:
-                found = self._tokenizer.encode(word, add_special_tokens=False).ids
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
             ids = self._young[piece] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
@@ -121,7 +121,7 @@ class ChunkEncoder:
         odd = [c for c in chunks if "<|" in c]
         plain = [c for c in chunks if "<|" not in c]
         groups = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
-        joined = self._tokenizer.encode_batch_fast(
+        joined = self.tokenizer.encode_batch_fast(
             [self._separator.join(map(text_of.__getitem__, g)) for g in groups], add_special_tokens=False
         )
         for group, encoding in zip(groups, joined):
@@ -131,7 +131,7 @@ class ChunkEncoder:
             for chunk, end in zip(group, ends):
                 self._young[chunk] = data[4 * start : 4 * end]
                 start = end + 1
-        for chunk, encoding in zip(odd, self._tokenizer.encode_batch_fast([text_of[c] for c in odd], add_special_tokens=False)):
+        for chunk, encoding in zip(odd, self.tokenizer.encode_batch_fast([text_of[c] for c in odd], add_special_tokens=False)):
             self._young[chunk] = np.array(encoding.ids, "<u4").tobytes()
 
 
