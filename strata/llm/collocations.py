@@ -107,7 +107,7 @@ def count_block(block: bytes, lang: str, reached: np.ndarray, step: int, shards:
 
     # ``since``: the scan in which the phrase of ``length`` words at each place
     # became frequent; ``code``: its hash.
-    seed = _hashes([lang])[0]
+    seed = _hashes([lang])
     code = seed * _BASE + hashes
     since = reached[_addresses(code, len(reached))]
     since[0] = _NEVER
