@@ -31,6 +31,23 @@ def running_total(
     return counts.withColumn(total_col, F.sum(value_col).over(w))
 
 
+def running_sum(df: DataFrame, order_col: str, value_col: str, total_col: str) -> DataFrame:
+    """Add the sum of ``value_col`` over all rows up to each one, in the order
+    of the unique ``order_col``.
+
+    Rows are range-partitioned by ``order_col``; each partition sums its own,
+    and the sums of the partitions before it (one row each) are added.
+    """
+    shared_root(df.sparkSession)
+    parted = df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parted.groupBy("_part").agg(F.sum(value_col).alias("_sum"))
+    offsets = offsets.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    so_far = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = parted.withColumn("_local", F.sum(value_col).over(so_far))
+    return local.join(offsets, "_part").select(*df.columns, (F.col("_offset") + F.col("_local")).alias(total_col))
+
+
 def number_rows_within(df: DataFrame, group_col: str, index_col: str = "row_index") -> DataFrame:
     """Number rows 0, 1, 2, ... within each ``group_col`` in stored order.
 

@@ -50,6 +50,13 @@ def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None)
     )
 
 
+def broken_rules(rules: Sequence[tuple[str, Column]]) -> Column:
+    """Names of the rules whose condition does not hold, in the order of
+    ``rules`` (see ``rule_breaks``)."""
+    names = [F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in rules]
+    return F.filter(F.array(*names), lambda x: x.isNotNull())
+
+
 def rule_breaks(df: DataFrame, rules: Sequence[tuple[str, Column]], column: str = "broken") -> DataFrame:
     """Rows breaking at least one rule, with the names of the broken rules.
 
@@ -61,8 +68,4 @@ def rule_breaks(df: DataFrame, rules: Sequence[tuple[str, Column]], column: str
     all_kept = kept[0]
     for k in kept[1:]:
         all_kept = all_kept & k
-    names = F.filter(
-        F.array(*[F.when(~k, F.lit(name)) for (name, _), k in zip(rules, kept)]),
-        lambda x: x.isNotNull(),
-    )
-    return df.filter(~all_kept).withColumn(column, names)
+    return df.filter(~all_kept).withColumn(column, broken_rules(rules))

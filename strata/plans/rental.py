@@ -43,6 +43,7 @@ from strata.operators.latest import arrival_order, latest_per_key
 from strata.operators.ordering import rank_rows
 from strata.operators.quality import null_rows, orphans, repeated_values
 from strata.operators.upsert import merge_latest
+from strata.sinks.deltas import DeltaTable
 from strata.sinks.tables import commit, committed_labels, current, current_version
 from strata.workspace import run_dir, table_path
 
@@ -76,6 +77,9 @@ SILVER_COLUMNS = {
     ],
 }
 
+# Deltas of the silver table before they are folded into its base.
+MAX_DELTAS = 100
+
 BOOKING_STATUSES = ("confirmed", "cancelled", "pending")
 
 
@@ -584,24 +588,25 @@ def run_dim_hosts_batch_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def replay_booking_upserts(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
     """Upsert booking files one at a time, in name order, into the silver
-    table at ``root``, writing the table after each file.
+    table at ``root``, which is up to date after each file.
 
-    Each version records the file it applied, so a stopped run resumes with
-    the next file.  A stored row is replaced only by a later ``created_at``
-    or a tie from a later-arriving row, so re-applying a file changes nothing.
+    A file is stored as a delta labelled with its name, so it costs the same
+    however large the table is, and a stopped run resumes with the next file.
+    A stored row is replaced only by a later ``created_at`` or a tie from a
+    later-arriving row, so applying a file again changes nothing.
     """
-    done = committed_labels(spark, root)
-    number, path = current_version(spark, root)
-    for name in batch_names(staging):
-        if name in done:
-            continue
-        batch = clean_bookings(staging.filter(F.col("source_file") == name)).select(
-            *SILVER_COLUMNS["bookings"], "_arrival"
-        )
-        # Versions share the batch's schema, so reading one needs no footer.
-        stored = spark.read.schema(batch.schema).parquet(path) if path else None
-        number, path = commit(merge_latest(stored, batch, "booking_id", LATEST), root, after=number, label=name)
-    return spark.read.parquet(path)
+    table = DeltaTable(spark, root, "booking_id", LATEST)
+    cleaned = clean_bookings(staging).select(*SILVER_COLUMNS["bookings"], "_arrival", F.col("source_file").alias("batch"))
+    names = [n for n in batch_names(staging) if n not in table.labels]
+    path = run_dir(spark, "booking_batches")
+    cleaned.filter(F.col("batch").isin(names)).write.partitionBy("batch").parquet(path)
+    # Deals the rows to their files once, so that no batch scans all of them.
+    batches = spark.read.schema(cleaned.withColumn("batch", F.col("batch").cast("string")).schema).parquet(path)
+    for name in names:
+        table.add(batches.filter(F.col("batch") == name).drop("batch"), label=name)
+        if len(table.parts) > MAX_DELTAS:
+            table.compact()
+    return table.read()
 
 
 def run_silver_bookings_batch_replay(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 Trips are the largest table (one pickup zone holds about a tenth of all rows).
 Every report aggregates with map-side combine before its shuffle; the zone
-lookup (265 rows) is broadcast after a bounded size check; no report sorts the
-full table except where the output order is the feature (top-k uses
+lookup is broadcast by Spark when it is small; no report sorts the full table
+except where the output order is the feature (top-k uses
 ``TakeOrderedAndProject``, i.e. a per-task heap).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,22 +149,27 @@ def zone_pairs_named(trips: DataFrame, zones: DataFrame, k: int = TOP_PAIRS) ->
     )
 
 
-def trip_rule_breaks(raw: DataFrame) -> DataFrame:
-    """Trips breaking a source rule, with the broken rules in a fixed order.
+def trip_checks(pickup: str | Column, dropoff: str | Column) -> list[tuple[str, Column]]:
+    """The source rules for trips with the given times.
 
-    Rules: pickup_time and dropoff_time present, drop-off not before pickup
-    (checked when both exist), fare at least 0, distance above 0.  A NULL
-    value breaks its rule.
+    pickup_time and dropoff_time present, drop-off not before pickup (checked
+    when both exist), fare at least 0, distance above 0.  A NULL value breaks
+    its rule.
     """
-    pu = parse_wallclock("tpep_pickup_datetime")
-    do = parse_wallclock("tpep_dropoff_datetime")
-    checks = [
+    pu, do = (F.col(c) if isinstance(c, str) else c for c in (pickup, dropoff))
+    return [
         ("pickup_time", pu.isNotNull()),
         ("dropoff_time", do.isNotNull()),
         ("order", pu.isNull() | do.isNull() | (do >= pu)),
         ("fare", F.col("fare_amount") >= 0),
         ("distance", F.col("trip_distance") > 0),
     ]
+
+
+def trip_rule_breaks(raw: DataFrame) -> DataFrame:
+    """Trips breaking a source rule, with the broken rules in a fixed order
+    (see ``trip_checks``)."""
+    checks = trip_checks(parse_wallclock("tpep_pickup_datetime"), parse_wallclock("tpep_dropoff_datetime"))
     columns = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount", "trip_distance", "source_file"]
     return rule_breaks(raw.select(*columns), checks)
 

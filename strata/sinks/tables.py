@@ -16,10 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def hadoop_folder(spark: SparkSession, path: str):
+    """``path`` and the file system it lies on, as Hadoop objects."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is there, on whatever store it names."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+    place, store = hadoop_folder(spark, path)
+    return store.exists(place)
+
+
+def data_files(spark: SparkSession, path: str) -> set[str]:
+    """The files that hold the rows of the table at ``path``."""
+    place, store = hadoop_folder(spark, path)
+    names = [entry.getPath() for entry in store.listStatus(place) if entry.isFile()]
+    return {name.toString() for name in names if not name.getName().startswith(("_", "."))}
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -68,6 +81,23 @@ def append(df: DataFrame, path: str, max_records_per_file: int | None = None) ->
     writer.parquet(path)
 
 
+def append_counted(df: DataFrame, path: str, by: str, max_records_per_file: int | None = None) -> dict[str, int]:
+    """Append ``df`` to the existing table at ``path``; return its rows per
+    value of ``by``, NULL aside.
+
+    The counts are those of the rows written: only that column of the new files
+    is read, and the input is read once.  One writer at a time.
+    """
+    spark = df.sparkSession
+    before = data_files(spark, path)
+    append(df, path, max_records_per_file)
+    new = sorted(data_files(spark, path) - before)
+    if not new:
+        return {}
+    counted = spark.read.schema(T.StructType([df.schema[by]])).parquet(*new).groupBy(by).count()
+    return {r[by]: int(r["count"]) for r in counted.collect() if r[by] is not None}  # one row per value
+
+
 def create_table_from_frame(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Create (replacing) an empty table shaped like ``df``."""
     df.limit(0).write.mode("overwrite").parquet(path)

@@ -8,16 +8,17 @@ in the target are skipped unless a reload is forced.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.schemas import with_source_file
-from strata.sinks.tables import append, create_table_if_missing
+from strata.sinks.deliveries import REPORT, DeliveredFiles
+from strata.sinks.tables import append_counted, create_table_if_missing, empty_frame
 from strata.sources.csv_files import read_csv_ragged
 
 
@@ -35,11 +36,22 @@ class Stage:
         return f"{self.url.rstrip('/')}/{name}"
 
 
-def loaded_files(spark: SparkSession, target: str) -> dict[str, int]:
-    """Files in ``target`` with their rows.  The table itself is the load log,
-    so a stopped load can't leave the two apart."""
-    counted = spark.read.parquet(target).groupBy("source_file").count().collect()  # one row per file
-    return {r["source_file"]: int(r["count"]) for r in counted}
+def read_staged(spark: SparkSession, stage: Stage, files: Sequence[str], schema: T.StructType, **options) -> DataFrame:
+    """The named files of ``stage`` with ``source_file``, each row's file within
+    the stage, in one scan."""
+    rows = read_csv_ragged(
+        spark, [stage.path(f) for f in files], schema, header=stage.header, sep=stage.sep, quote=stage.quote,
+        escape=stage.escape, **options,
+    )
+    folder = re.sub(r"^\w+:(//[^/]*)?", "", stage.url.rstrip("/"))
+    name = F.regexp_extract("_file_path", rf"^.*?\Q{folder}\E/+(.*)$", 1)
+    return rows.withColumn("source_file", name).drop("_file_path")
+
+
+def loaded_files(spark: SparkSession, target: str) -> set[str]:
+    """Files in ``target``.  The table itself is the load log, so a stopped load
+    can't leave the two apart."""
+    return {r[0] for r in spark.read.parquet(target).select("source_file").distinct().collect()}  # one row per file
 
 
 def load_staged_files(
@@ -60,16 +72,27 @@ def load_staged_files(
     files loaded by this call.
     """
     create_table_if_missing(spark, target, with_source_file(schema))
-    before = loaded_files(spark, target)
-    todo = [f for f in files if force or f not in before]
+    before = set() if force else loaded_files(spark, target)
+    todo = [f for f in files if f not in before]
     if not todo:
         return {}
-    rows = read_csv_ragged(
-        spark, [stage.path(f) for f in todo], schema, strict, header=stage.header, sep=stage.sep, quote=stage.quote,
-        escape=stage.escape,
-    )
-    folder = urlparse(stage.url.rstrip("/")).path
-    name = F.regexp_extract("_file_path", rf"^.*?\Q{folder}\E/+(.*)$", 1)
-    append(rows.withColumn("source_file", name).drop("_file_path"), target)
-    after = loaded_files(spark, target)
-    return {f: after.get(f, 0) - before.get(f, 0) for f in todo}
+    counts = append_counted(read_staged(spark, stage, todo, schema, strict=strict), target, "source_file")
+    return {f: counts.get(f, 0) for f in todo}
+
+
+def load_checked_files(
+    spark: SparkSession, stage: Stage, files: Sequence[str], target: DeliveredFiles, schema: T.StructType
+) -> DataFrame:
+    """Load each of the named files completely or not at all.
+
+    All new files are read and written in one pass.  A file with a value that
+    doesn't fit its type is rejected: ``target`` gets nothing of it, and it is
+    tried again by the next load.  Returns one row per new file (see
+    ``DeliveredFiles.deliver``); files already loaded are left out.
+    """
+    loaded = target.file_names()
+    todo = [f for f in files if f not in loaded]
+    if not todo:
+        return empty_frame(spark, REPORT)
+    rows = read_staged(spark, stage, todo, schema, flag_bad=True)
+    return target.deliver(rows, todo, F.col("_bad"))

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import parse_wallclock
 from strata.functions.schemas import RAW_TRIPS, TRIP_HEADER_ALIASES, TYPED_TRIPS
-from strata.sinks.tables import append, create_table_if_missing
-from strata.sources.csv_files import csv_reader
+from strata.sinks.tables import append_counted, create_table_if_missing
+from strata.sources.csv_files import csv_reader, file_name
 
 TIMESTAMP_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
@@ -70,13 +70,11 @@ def load_trips(
     """Append typed trips to the table at ``target``, creating it if missing.
 
     ``raw`` must carry ``source_file``.  The rows of every file are appended in
-    one job.  Returns this load's ``{source_file: rows}``, counted over that
-    column alone, as typing drops no row.
+    one job, which reads the input once.  Returns ``{source_file: rows}`` as
+    written by this load.
     """
     create_table_if_missing(spark, target, TYPED_TRIPS)
-    counted = raw.groupBy("source_file").count().filter("source_file is not null").collect()
-    append(type_trips(raw), target, max_records_per_file)
-    return {r["source_file"]: int(r["count"]) for r in counted}
+    return append_counted(type_trips(raw), target, "source_file", max_records_per_file)
 
 
 # --- CSV files whose headers differ from the table ---------------------------
@@ -125,7 +123,7 @@ def raw_trip_csvs_by_name(spark: SparkSession, files: Sequence[str]) -> DataFram
         df = csv_reader(spark, header=True).schema(schema).load(paths)
         renamed = [F.col(f"`{h}`").alias(target_name(h)) for h in header]
         if "source_file" not in {target_name(h) for h in header}:
-            renamed.append(F.col("_metadata.file_name").alias("source_file"))
+            renamed.append(file_name().alias("source_file"))
         parts.append(df.select(*renamed))
     combined = parts[0]
     for p in parts[1:]:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import truncate_day
-from strata.functions.schemas import RAW_TRIPS
+from strata.functions.schemas import RAW_TRIPS, TYPED_TRIPS, all_strings
 from strata.operators.upsert import merge_latest
 from strata.sinks.tables import commit, current
+from strata.sources.csv_files import file_name
 from strata.sources.trips import type_trips
 
 DEFAULT_FILES_PER_BATCH = 1
@@ -47,6 +48,36 @@ def stream_trip_load(
     return spark.read.parquet(target)
 
 
+def stream_csv_trip_load(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+) -> DataFrame:
+    """Load trip CSV files (a header line, columns in the table's order) from
+    the folder ``landing`` into the typed table ``target`` until none is left.
+
+    Fields are read as text and typed like every trip load, so a malformed
+    value never ends the stream; a short line gets NULL for what it lacks.
+    ``source_file`` is the file's name.  The checkpoint keeps which files are
+    done, and the file sink lists each batch once: a load that stops at any
+    point goes on where it was, and files dropped later come with the next run.
+    """
+    fields = all_strings(T.StructType([f for f in RAW_TRIPS.fields if f.name != "source_file"]))
+    lines = (
+        spark.readStream.schema(fields).options(header=True, escape='"', mode="PERMISSIVE")
+        .option("maxFilesPerTrigger", files_per_batch).csv(landing)
+    )
+    typed = type_trips(lines.withColumn("source_file", file_name()))
+    query = (
+        typed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        .outputMode("append").trigger(availableNow=True).start(target)
+    )
+    query.awaitTermination()
+    return spark.read.schema(TYPED_TRIPS).parquet(target)
+
+
 def stream_daily_counts(
     spark: SparkSession,
     landing: str,
