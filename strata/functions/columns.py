@@ -36,6 +36,11 @@ def truncate_day(ts: str | Column) -> Column:
     return _col(ts).cast("date").cast("timestamp_ntz")
 
 
+def truncate_hour(ts: str | Column) -> Column:
+    """Start of the hour of a zone-free timestamp, staying zone-free."""
+    return truncate_day(ts) + F.make_dt_interval(hours=F.hour(_col(ts)))
+
+
 def month_start(d: str | Column) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(_col(d).cast("date"), "month")

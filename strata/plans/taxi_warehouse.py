@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.columns import truncate_hour
 from strata.functions.schemas import TYPED_TRIPS
 from strata.operators.latest import distinct_with_copies
 from strata.operators.ordering import running_sum
@@ -88,7 +89,7 @@ def fleet_in_use(trips: DataFrame) -> DataFrame:
     )
     moments = known.select(event.alias("e")).groupBy("e.at").agg(F.sum("e.begun").alias("begun"), F.sum("e.step").alias("step"))
     levels = running_sum(moments, "at", "step", "level")
-    hour = F.date_trunc("hour", "at").cast("timestamp_ntz").alias("hour")
+    hour = truncate_hour("at").alias("hour")
     hours = levels.groupBy(hour).agg(
         F.sum("begun").alias("pickups"), F.max("level").alias("highest"), F.min("at").alias("first"),
         F.min_by(F.col("level") - F.col("step"), "at").alias("carried"),
