@@ -27,6 +27,8 @@ from strata.workspace import run_dir, table_path
 SHARDS = 2
 # Addresses of the table of phrases that reached the threshold, a byte each.
 ADDRESSES = 1 << 24
+# Shares in which a language's phrases are ranked first.
+SHARES = 64
 # Bytes of text counted at once.
 BLOCK_BYTES = 8_000_000
 
@@ -237,8 +239,13 @@ def collocations(docs: DataFrame, min_count: int = 30, longest: int = 4, covered
     kept = scored.join(longer, ["lang", "phrase"], "left").filter(~F.coalesce(covers, F.lit(False)))
 
     words = counts.filter("words = 0").select("lang", "n")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    by_rank = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    # A language may have very many phrases: the best of each share come first.
+    share = kept.withColumn("_share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    order = Window.partitionBy("lang", "_share").orderBy(*by_rank)
+    share = share.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    order = Window.partitionBy("lang").orderBy(*by_rank)
+    best = share.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     return best.join(words, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").cast("long").alias("score")
     )
