@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.functions.schemas import BOOKINGS, RAW_TRIPS, TYPED_TRIPS, with_source_file
 from strata.operators.as_of import as_of_join
 from strata.operators.ordering import running_sum
-from strata.plans import raw_tables, rental, rental_changes, taxi_warehouse
+from strata.plans import jobs_dashboard, raw_tables, rental, rental_changes, taxi_checks, taxi_warehouse
 from strata.sinks.deliveries import DeliveredFiles
 from strata.sinks.deltas import DeltaTable
 from strata.sources.staged import Stage, load_checked_files, load_staged_files
@@ -35,6 +35,8 @@ def rows_of(df):
     (rental_changes.run_silver_bookings_changes, rental_changes.SILVER_BOOKINGS_CHANGES_SQL),
     (rental_changes.run_rental_revenue_bridge, rental_changes.RENTAL_REVENUE_BRIDGE_SQL),
     (rental_changes.run_rental_drop_file_report, rental_changes.RENTAL_DROP_FILE_REPORT_SQL),
+    (jobs_dashboard.run_jobs_dashboard_build, jobs_dashboard.JOBS_DASHBOARD_BUILD_SQL),
+    (taxi_checks.run_taxi_trip_outliers, taxi_checks.TAXI_TRIP_OUTLIERS_SQL),
 ])
 def test_report_matches_reference_sql(spark, sf001, folder, job, sql):
     sf_dir = sf001.replace("sf0.01", folder)
@@ -200,6 +202,19 @@ def test_csv_stream_takes_each_line_once(spark, tmp_path):
     assert rows_of(kept) == sorted([(1, night, None, 1, "b 1.csv")] * 2 + [(2, None, None, None, "a.csv"), (3, None, None, None, "0.csv")], key=str)
 
 
+def test_reconciliation_counts_copies(spark, tmp_path):
+    schema = "n int, source_file string"
+    source = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (2, "b"), (3, "c")], schema)
+    loaded = spark.createDataFrame([(1, "a"), (None, "a"), (None, "a"), (2, "b")], schema)
+    report = taxi_checks.reconcile_load(source, loaded, str(tmp_path))
+    assert rows_of(report) == [("a", 3, 3, 1, 1, "differs"), ("b", 1, 1, 0, 0, "complete"), ("c", 1, 0, 1, 0, "differs")]
+
+
+def test_dashboard_without_postings(spark, sf0001):
+    none = spark.read.parquet(f"{sf0001}/job_postings.parquet").limit(0)
+    assert [r["postings"] for r in jobs_dashboard.dashboard_figures(none).collect()] == [0]
+
+
 def test_raw_tables_are_profiled_as_stored(spark, tmp_path):
     rows = spark.createDataFrame([(1, None), (1, None), (None, "")], "`a b` int, t string")
     for _ in range(2):  # the second load replaces the first

@@ -145,17 +145,15 @@ def test_quoted_lookup_keeps_text_tokens(spark, tmp_path):
         p,
         '"LocationID","Borough","Zone","service_zone"\n'
         '1,"North","Heron Quay","Ferry"\n'
-        '264,"Unknown","NV",\n'
-        '265,"N/A","Beyond the map","N/A"\n'
-        '266,"South","",""\n',
+        '17,"Harbour","N/A",\n'
+        '18,"South","",""\n',
     )
     rows = {r["location_id"]: r for r in read_zone_lookup(spark, p).collect()}
-    assert rows[264]["borough"] == "Unknown" and rows[264]["service_zone"] is None
-    assert rows[265]["borough"] == "N/A" and rows[265]["service_zone"] == "N/A"
+    assert rows[17]["zone"] == "N/A" and rows[17]["service_zone"] is None
     # With an empty NULL token a quoted empty field also reads as NULL; files
     # that must keep empty text apart from NULL are written with a NULL token
     # (see the round-trip test above).
-    assert rows[266]["zone"] is None
+    assert rows[18]["zone"] is None
 
 
 def test_clustered_layout_splits_dates_and_orders_zones(spark, sf0001, tmp_path, capsys):
