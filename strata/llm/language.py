@@ -19,18 +19,22 @@ from pyspark.sql import functions as F
 
 from strata.workspace import table_path
 
-# Documents learned from, chosen by a hash of their id, and the runs of words
-# taken from random places of each.
-MAX_DOCUMENTS = 4_000
-RUNS = 6
+# Documents learned from, chosen by a hash of their id.  Their whole texts are
+# used, cut into runs of words.
+MAX_DOCUMENTS = 1_500
 
 UNKNOWN = "und"
-_WORDS = re.compile(r"[^\W\d_]+").findall
+_RUNS = re.compile(r"[^\W\d_]+").findall
 _LETTERS = 12  # letters of a word that its n-grams cover, besides its ending
 _TABLE = 1 << 16  # hashed features
 _CHAIN = 64  # words labelled together
 
 
+def words_of(text: str | None) -> list[str]:
+    """Lower-cased words; signs such as ``²`` and ``½`` alone are none."""
+    return [w for w in _RUNS((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def word_features(words: Sequence[str]) -> np.ndarray:
     """Hashed features of each word, one row per word: prefixes and suffixes of
     one to three letters, letter pairs and triples, and the word itself."""
@@ -94,7 +98,7 @@ class LanguageModel:
 
     def words(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(text number, language probabilities) of every word of ``texts``."""
-        found = [_WORDS((t or "").lower()) for t in texts]
+        found = [words_of(t) for t in texts]
         sizes = np.array([len(w) for w in found])
         of_text = np.repeat(np.arange(len(texts)), sizes)
         if not len(of_text):
@@ -168,10 +172,11 @@ def fit(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> LanguageModel:
         for batch in batches:
             rows = []
             for key, text, lang in zip(batch["doc_id"], batch["text"], batch["lang"]):
-                words, rng = _WORDS((text or "").lower()), np.random.default_rng(abs(int(key)))
-                for _ in range(RUNS if words else 0):
-                    at = int(rng.integers(0, max(1, len(words) - 15)))
-                    rows.append((int(key), lang, words[at : at + int(rng.integers(4, 32))]))
+                words, rng, at = words_of(text), np.random.default_rng(abs(int(key))), 0
+                while at < len(words):
+                    end = at + int(rng.integers(4, 32))
+                    rows.append((int(key), lang, words[at:end]))
+                    at = end
             yield pd.DataFrame(rows, columns=["doc_id", "lang", "words"])
 
     # At most max_documents ids are sent out.

@@ -1,7 +1,8 @@
 """Secret scanning through nested encodings.
 
 Every text is scanned as it stands.  Encoded stretches -- URL escapes, Unicode
-escapes, base64, and gzip or zlib data inside base64 -- are unwrapped into
+escapes, base64 (also of UTF-16 text), and gzip or zlib data inside base64 or URL
+escapes -- are unwrapped into
 layers, which go on a worklist and are scanned and unwrapped in turn until
 nothing new appears.  Compressed data is unpacked and scanned block by block.
 Only unpacking makes a text longer, so data that unpacks to itself is the one
@@ -42,6 +43,11 @@ _WRAP = r"[\x20\t\r]*+\n[\x20\t\r]*+"
 _BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:{_WRAP}[A-Za-z0-9+/_-]{{16,}}+)*+(?:{_WRAP}[A-Za-z0-9+/_-]++)?+={{0,2}}")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]++=*+")
 _PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+# The same in URL escapes, where bytes that are letters may stand as they are.
+_ESCAPED_PACKED = re.compile(r"(?:%1[Ff]%8[Bb]%08|(?:x|%78)(?:%01|%5[Ee]|%9[Cc]|%[Dd][Aa]))(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~/+-])*+")
+_ESCAPED_BYTE = re.compile(r"%[0-9A-Fa-f]{2}|.")
+# ASCII text in UTF-16 has a zero byte beside every character.
+_WIDE = re.compile(rb"(?:[\x09-\x7e]\0){6}|(?:\0[\x09-\x7e]){6}")
 # Decoded data without any of these holds neither a secret nor a further layer.
 _SIGNS = re.compile(
     rb"AKIA|[0-9a-f]{24}|(?i:password|passwd|secret|token|api_?key)|%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|[A-Za-z0-9+/_-]{16}|"
@@ -176,7 +182,7 @@ def _decoded(lines: list[re.Match]) -> Iterator[tuple[bytearray, list[int], list
         size = len(body) - shift
         size -= size % 4 == 1
         data = base64.b64decode(body[shift : shift + size] + "=" * (-size % 4)) if size > 1 else b""
-        if _SIGNS.search(data):
+        if _SIGNS.search(data) or _WIDE.search(data):
             places = places or [i for line in lines for i in range(*line.span())]
             groups = [shift + i // 3 * 4 for i in range(len(data))]  # three bytes stand in four characters
             yield bytearray(data), [places[i] for i in groups], [places[min(len(places), i + 4) - 1] + 1 for i in groups]
@@ -202,10 +208,24 @@ def _base64_layers(runs: list[list[re.Match]]) -> Iterator[tuple[str | bytes, li
         for start, end in packed:  # compressed bytes only look like text by chance
             first, last = bisect_right(ends, start), bisect_left(starts, end)
             data[first:last] = bytes(max(0, last - first))
+        if _WIDE.search(data):
+            kept = [i for i, byte in enumerate(data) if byte]
+            data, starts, ends = bytes(data[i] for i in kept), [starts[i] for i in kept], [ends[i] for i in kept]
         if _SIGNS.search(data):
             yield data.decode("latin-1"), starts, ends, [True] * len(data)
 
 
+def _escaped_packed(text: str) -> Iterator[tuple[bytes, list[int], list[int], list[bool]]]:
+    """Compressed data that stands in URL escapes."""
+    for m in _ESCAPED_PACKED.finditer(text):
+        data = unquote_to_bytes(m[0])
+        inner = Unpacked(_slices(data))
+        if any([len(block) for block in inner]):
+            ends = [b.end() for b in _ESCAPED_BYTE.finditer(text, *m.span())]
+            size = inner.whole or len(data)
+            yield data[:size], [m.start()], [ends[size - 1]], [True]
+
+
 def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str | bytes, list[int], list[int], list[bool]]]:
     """Layers one decoding below ``text``, with positions in ``text``.
 
@@ -242,6 +262,7 @@ def layers_of(text: str, made: list[bool] | None = None) -> Iterator[tuple[str |
         reach = _REACH.match(text, piece[1]).end()
     if block:
         yield opened()
+        yield from _escaped_packed(text)
 
     for m in _BASE64.finditer(text):
         if made and not any(made[max(0, m.start() - 1) : m.end() + 1]):

@@ -23,6 +23,8 @@ def wrapped(text):
 @pytest.mark.parametrize("hide", [
     wrapped, lambda t: wrapped(wrapped(t)), lambda t: base64.b64encode(gzip.compress(t.encode())).decode(),
     lambda t: urllib.parse.quote(wrapped(t) + "=="), lambda t: "".join(f"\\u{ord(c):04x}" for c in t),
+    lambda t: urllib.parse.quote(gzip.compress(t.encode())), lambda t: urllib.parse.quote(zlib.compress(t.encode())),
+    lambda t: base64.b64encode(t.encode("utf-16")).decode(), lambda t: base64.b64encode(t.encode("utf-16-be")).decode(),
 ])
 def test_secret_is_found_through_encodings(hide):
     hidden = hide(f"the key {KEY} here")

@@ -75,14 +75,15 @@ def test_language_held_out_and_code_switched(spark, sf001):
     model = language.learn([("en", "the house and this water".split())] * 40 + [("de", "das haus und dieses wasser".split())] * 40)
     _, chances = model.words(["the water and this house das wasser und dieses haus"])
     assert [model.languages[i] for i in chances.argmax(axis=1)] == ["en"] * 5 + ["de"] * 5
-    assert model.predict([None, "", "12 !?"])["lang_pred"].tolist() == ["und"] * 3
+    assert model.predict([None, "", "12 !?", "²½"])["lang_pred"].tolist() == ["und"] * 4
     assert language.learn([]).predict(["word"])["lang_pred"].tolist() == ["und"]
 
 
 def test_toxicity_held_out(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     found = toxicity.run_toxicity(spark, sf001).join(labels, "doc_id").filter("held_out")
-    assert found.filter("predicted = toxic").count() >= 0.9 * found.count()
+    caught, flagged, toxic = (found.filter(c).count() for c in ("predicted = 1 and toxic = 1", "predicted = 1", "toxic = 1"))
+    assert toxic and caught >= 0.6 * toxic and caught >= 0.7 * flagged
     assert found.filter("score < 0 or score > 1 or score is null").count() == 0
 
 
