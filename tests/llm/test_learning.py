@@ -60,12 +60,42 @@ def test_neighbours_leave_out_unusable_vectors_and_order_ties(spark):
     assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found] == [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 8, 0.0)]
 
 
-def test_neighbour_recall():
-    vectors = np.random.default_rng(2).standard_normal((12_000, 64))
-    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    places = vector_search.candidates(vectors, vectors[:60], int(vector_search.EFFORT * len(vectors)))
-    hits = [len(set(p) & set(np.argsort(-vectors @ vectors[q])[1:6])) for q, p in enumerate(places)]
-    assert sum(hits) >= 0.9 * 5 * 60
+def test_neighbours_equal_brute_force_mostly_and_scores_exactly(spark):
+    rng = np.random.default_rng(2)
+    rows = rng.standard_normal((12_000, 24))
+    rows[:4000] = rows[0] + 0.05 * rows[:4000]  # a third are near copies
+    rows[4000:5000] = rows[4000]  # and many are equal
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)] + [(-1, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.search(vectors, vectors.filter("vec_id % 100 = 0")).collect():
+        found.setdefault(r["query_id"], {})[r["rank"]] = (r["vec_id"], r["score"])
+    unit, hits = rows / np.linalg.norm(rows, axis=1)[:, None], 0
+    assert sorted(found) == list(range(0, 12_000, 100))
+    for q, ranked in found.items():
+        near = unit @ unit[q]
+        near[q] = -2
+        assert sorted(ranked) == [1, 2, 3, 4, 5] and all(abs(near[v] - score) < 1e-12 for v, score in ranked.values())
+        hits += len({v for v, _ in ranked.values()} & set(np.lexsort((np.arange(len(near)), -near.round(13)))[:5]))
+    assert hits >= 0.9 * 5 * len(found)
+
+
+def test_share_of_vectors_compared_falls_as_the_table_grows():
+    shares = []
+    for n in (1_000, 4_000, 16_000):
+        vectors = np.random.default_rng(n).standard_normal((n, 64))
+        forest = vector_search.Forest.of(vectors, n)
+        low, high = forest.ranges(vectors[:50], vector_search.EFFORT * n**vector_search.GROWTH)
+        found = np.zeros((50, n), bool)
+        for tree in range(vector_search.TREES):
+            own = vector_search.strings(vectors, tree)
+            found |= (own >= low[tree][:, None]) & (own <= high[tree][:, None])
+        shares.append(found.mean())
+    assert shares[0] > shares[1] > shares[2]
+
+
+def test_neighbours_in_an_empty_table(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert vector_search.search(empty, empty).collect() == []
 
 
 def test_language_held_out_and_code_switched(spark, sf001):
