@@ -106,6 +106,19 @@ def test_url_rules_and_patterns(spark):
     assert {r["url"]: (r["verdict"], r["rule"]) for r in url_filter.judge(pages).collect()} == urls
 
 
+def test_rules_from_a_text_file_with_exceptions(spark, tmp_path):
+    (tmp_path / "rules.txt").write_text("! made-up rules\n^Ads^\n\n^ads^\n@@^ads^about^\nwidget*.js\n" + "".join(f"^made{i}^up^\n" for i in range(3000)))
+    patterns = url_filter.read_patterns(spark.read.text(str(tmp_path / "rules.txt")))
+    assert len(patterns) == 3003
+    urls = {
+        "http://x.org/ads/1": "block", "http://x.org/ads/about/": "allow", "http://x.org/mywidget-2.js": "block",
+        "http://x.org/made2999/up": "block", "http://x.org/made3000/up": "allow", "": "allow",
+    }
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r["url"]: r["verdict"] for r in url_filter.judge(pages, rules=(), patterns=patterns).collect()} == urls
+    assert url_filter.judge(pages.limit(0), patterns=patterns).collect() == []
+
+
 def test_rule_index_equals_trying_every_rule():
     index = url_filter.index_rules(url_filter.BLOCK_PATTERNS, {"ads": 9, "popup": 5, "ad": 1})
     for url in ("http://ads.x.org/", "http://x.org/popup/big-ad/1", "http://x.org/ad/popup", "http://loads.x.org/"):
