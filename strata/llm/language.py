@@ -21,7 +21,7 @@ from strata.workspace import table_path
 
 # Documents learned from, chosen by a hash of their id.  Their whole texts are
 # used, cut into runs of words.
-MAX_DOCUMENTS = 1_500
+MAX_DOCUMENTS = 800
 
 UNKNOWN = "und"
 _RUNS = re.compile(r"[^\W\d_]+").findall
@@ -57,7 +57,7 @@ def word_features(words: Sequence[str]) -> np.ndarray:
         for at in range(_LETTERS - size + 1):
             add(6 + size, front[:, at : at + size])
     add(9, np.concatenate([front, back, np.ones((n, 1), np.uint64)], axis=1))
-    return np.stack(columns, axis=1).astype(np.int64)
+    return np.stack(columns, axis=1).astype(np.int32)
 
 
 def marginals(scores: np.ndarray, present: np.ndarray, switch: np.ndarray) -> np.ndarray:
