@@ -1,167 +1,187 @@
 """Benchmark decontamination by greedy string tiling.
 
-A document is compared with the benchmark items it shares a run of words with.
-Rolling Karp-Rabin hashes of the document's word windows find these seeds; runs
-of seeds are the maximal matches, of which the longest is marked again and
-again, never using a word twice.  An item whose words are mostly covered by
-such tiles leaked into the document, also when its passages stand in another
-order there.
+Documents and benchmark items meet where they share a window of words; the
+windows' hashes are joined as tables, so neither side has to fit in memory.
+Each pair that shares enough windows is then tiled: the longest common run of
+words is marked again and again, never using a word twice, and found by
+Karp-Rabin hashes of all runs of a length.  An item whose words are mostly
+covered by such tiles leaked into the document, also when its passages stand in
+another order there.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from strata.workspace import table_path
+from strata.workspace import run_dir, table_path
 
 # Shortest run of words that counts as copied, and the share of an item's words
 # in such runs from which the item counts as leaked.
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
-# Benchmark characters compared in one pass over the documents.
-BLOCK_CHARS = 2_000_000
 
 _WORDS = re.compile(r"\w+").findall
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
 Tile = tuple[int, int, int]  # first word in the document, in the item, words
+TILE = StructType().add("doc_word", IntegerType()).add("item_word", IntegerType()).add("words", IntegerType())
 
 
-def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
-    """Karp-Rabin hash of every window of ``size`` ids (one longer each turn)."""
-    n = max(0, len(ids) - size + 1)
-    hashes = np.zeros(n, np.uint64)
-    for i in range(size):
-        hashes = hashes * _BASE + ids[i : i + n]
-    return hashes
+def words_of(text: str | None) -> list[str]:
+    return _WORDS((text or "").lower())
 
 
-def tile(pairs: Iterable[tuple[int, int]], size: int) -> list[Tile]:
-    """Greedy tiling from ``pairs`` of equal windows (document, item position).
+class Words:
+    """A text's words as numbers, of which those in a tile are used up.  Words
+    numbered 0 are foreign to the other text and never free."""
 
-    Ties go to the earlier place in the document, then in the item.
-    """
-    runs: list[tuple[int, int, int]] = []
-    for shift, place in sorted((d - i, d) for d, i in pairs):
-        if runs and runs[-1][0] == shift and runs[-1][1] + runs[-1][2] - size + 1 == place:
-            runs[-1] = (shift, runs[-1][1], runs[-1][2] + 1)
-        else:
-            runs.append((shift, place, size))
-    heap = [(-n, d, d - shift) for shift, d, n in runs]
-    heapq.heapify(heap)
-    in_doc: set[int] = set()
-    in_item: set[int] = set()
+    def __init__(self, ids: np.ndarray):
+        self.ids, self.used = ids, ids == 0
+        powers = np.cumprod(np.full(len(ids), _BASE, np.uint64))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(ids * powers)])
+        self.shifts = np.cumprod(np.full(len(ids), _INVERSE, np.uint64))
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and Karp-Rabin hash of every run of ``length`` free words."""
+        used = np.concatenate([[0], np.cumsum(self.used)])
+        first = np.flatnonzero(used[length:] == used[:-length])
+        return first, (self.sums[first + length] - self.sums[first]) * self.shifts[first]
+
+
+def mark(doc: Words, item: Words, length: int) -> list[Tile]:
+    """Use up the common runs of ``length`` words, from the document's start on;
+    each takes the first free place in the item."""
+    places = defaultdict(list)
+    first, hashes = item.runs(length)
+    for place, value in zip(first[::-1].tolist(), hashes[::-1].tolist()):
+        places[value].append(place)
+    first, in_doc = doc.runs(length)
+    shared = np.isin(in_doc, hashes)
     tiles = []
-    while heap:
-        n, doc, item = heapq.heappop(heap)
-        free = [doc + k not in in_doc and item + k not in in_item for k in range(-n)]
-        if all(free):
-            tiles.append((doc, item, -n))
-            in_doc.update(range(doc, doc - n))
-            in_item.update(range(item, item - n))
-            continue
-        start = 0
-        for k in range(-n + 1):  # what is left of the run competes again
-            if k == -n or not free[k]:
-                if k - start >= size:
-                    heapq.heappush(heap, (start - k, doc + start, item + start))
-                start = k + 1
+    for start, value in zip(first[shared].tolist(), in_doc[shared].tolist()):
+        free = places[value]
+        while free and not doc.used[start]:
+            place = free.pop()
+            taken = item.used[place] or item.used[place + length - 1]
+            if not taken and np.array_equal(doc.ids[start : start + length], item.ids[place : place + length]):
+                doc.used[start : start + length] = item.used[place : place + length] = True
+                tiles.append((start, place, length))
     return tiles
 
 
-class BenchmarkIndex:
-    """Seeds of benchmark items.  Items of fewer than ``size`` words, empty and
-    null ones have no seed and match nothing; equal items are all reported."""
-
-    def __init__(self, items: Iterable[tuple[int, str | None]], size: int = MIN_MATCH):
-        self.size, self.vocabulary, self.lengths = size, {}, []
-        seeds = []
-        self.item_ids = []
-        for item_id, text in items:
-            words = _WORDS((text or "").lower())
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.uint64)
-            hashes = window_hashes(ids, size)
-            places = np.arange(len(hashes), dtype=np.uint64)
-            seeds.append(np.stack([hashes, np.full_like(places, len(self.lengths)), places]))
-            self.lengths.append(len(words))
-            self.item_ids.append(item_id)
-        rows = np.concatenate([np.zeros((3, 0), np.uint64), *seeds], axis=1)
-        rows = rows[:, np.argsort(rows[0], kind="stable")]
-        self.seeds, self.items, self.places = rows[0], rows[1].astype(np.int64), rows[2].astype(np.int64)
-
-    def leaks(self, text: str | None, min_coverage: float = MIN_COVERAGE) -> list[tuple[int, float, list[Tile]]]:
-        """(item id, covered share, tiles) of every item leaked into ``text``."""
-        known = self.vocabulary.get
-        ids = np.array([known(w, 0) for w in _WORDS((text or "").lower())], np.uint64)
-        if len(ids) < self.size or not len(self.seeds):
-            return []
-        foreign = np.concatenate([[0], np.cumsum(ids == 0)])
-        whole = np.flatnonzero(foreign[self.size :] == foreign[: -self.size])
-        hashes = window_hashes(ids, self.size)[whole]
-        first = np.searchsorted(self.seeds, hashes)
-        hit = np.flatnonzero(self.seeds[np.minimum(first, len(self.seeds) - 1)] == hashes)
-        pairs = defaultdict(list)
-        for place, at, value in zip(whole[hit].tolist(), first[hit].tolist(), hashes[hit]):
-            while at < len(self.seeds) and self.seeds[at] == value:
-                pairs[int(self.items[at])].append((place, int(self.places[at])))
-                at += 1
-        found = []
-        for item, seeds in sorted(pairs.items()):
-            # Words that any seed reaches bound what tiles can cover.
-            reach = {i + k for _, i in seeds for k in range(self.size)}
-            if len(reach) >= min_coverage * self.lengths[item]:
-                tiles = tile(seeds, self.size)
-                share = sum(n for *_, n in tiles) / self.lengths[item]
-                if share >= min_coverage:
-                    found.append((self.item_ids[item], share, tiles))
-        return found
-
-
-LEAKS = "array<struct<item_id:long,coverage:double,tiles:array<struct<doc_word:int,item_word:int,words:int>>>>"
-
-
-def leaked_items(text: Column, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> Column:
-    """Column of the benchmark items (``item_id``, ``text``) leaked into a text.
-
-    The benchmark is taken in blocks of about ``BLOCK_CHARS`` characters, each
-    compared with all documents, so its size does not matter.
+def tile(doc_words: Sequence[str], item_words: Sequence[str], size: int = MIN_MATCH) -> list[Tile]:
+    """Greedy tiling with runs of at least ``size`` words, longest first.
+
+    Ties go to the earlier place in the document, then in the item.  The longest
+    length left is found by bisection, so equal runs are never paired.
     """
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_CHARS) or 1
-    items = benchmark.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    known = {word: i for i, word in enumerate(dict.fromkeys(item_words), 1)}
+    doc = Words(np.array([known.get(word, 0) for word in doc_words], np.uint64))
+    item = Words(np.array([known[word] for word in item_words], np.uint64))
+    longest = min(len(doc_words), len(item_words))
+    tiles: list[Tile] = []
+    while longest >= size:
+        low, high = size - 1, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            if np.isin(item.runs(middle)[1], doc.runs(middle)[1]).any():
+                low = middle
+            else:
+                high = middle - 1
+        if low >= size:
+            tiles += mark(doc, item, low)
+        longest = low - 1
+    return tiles
+
 
-    def against(block: int) -> Column:
-        rows = items.filter(F.col("block") == block).select("item_id", "text").collect()  # one block
-        index = BenchmarkIndex(sorted(map(tuple, rows), key=str))
+@F.pandas_udf(ArrayType(LongType()))
+def windows(texts: pd.Series) -> pd.Series:
+    """Hash of every window of ``MIN_MATCH`` words."""
 
-        @F.pandas_udf(LEAKS)
-        def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series(
-                    [
-                        [{"item_id": i, "coverage": c, "tiles": [dict(zip(("doc_word", "item_word", "words"), t)) for t in tiles]}
-                         for i, c, tiles in index.leaks(t, min_coverage)]
-                        for t in texts
-                    ],
-                    dtype=object,
-                )
+    def hashes(text: str | None) -> np.ndarray:
+        words = words_of(text)
+        ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        n = max(0, len(ids) - MIN_MATCH + 1)
+        out = np.zeros(n, np.uint64)
+        for i in range(MIN_MATCH):
+            out = out * np.uint64(_BASE) + ids[i : i + n]
+        return out.view(np.int64)
 
-        return leaks(text)
+    return pd.Series([hashes(text) for text in texts], dtype=object)
 
-    return F.concat(*[against(b) for b in range(blocks)])
+
+@F.pandas_udf(ArrayType(TILE))
+def tiles(texts: pd.Series, items: pd.Series) -> pd.Series:
+    found = (tile(words_of(text), words_of(item)) for text, item in zip(texts, items))
+    return pd.Series([[dict(zip(TILE.names, t)) for t in each] for each in found], dtype=object)
+
+
+def text_key(text: str = "text") -> Column:
+    """Key under which ``leaked_items`` lists a text; null for a null text."""
+    return F.unhex(F.md5(text))
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Benchmark items (``item_id``, ``text``) leaked into the texts of ``docs``.
+
+    One row per different text and item: ``leaked_key`` (the text's
+    ``text_key``), ``item_id``, ``coverage`` (share of the item's words in
+    tiles) and ``tiles``.  Only ``text`` is read from ``docs``.  Copies of a
+    document are compared once; equal items are all reported, exactly repeated
+    benchmark rows once.  Null and empty texts and items of fewer than
+    ``MIN_MATCH`` words match nothing; an empty table gives no rows.
+    """
+    spark = docs.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = run_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    texts = docs.select(text_key().alias("leaked_key"), "text")
+    items = benchmark.select(text_key().alias("item_key"), "item_id", "text")
+    item_texts = items.select("item_key", "text").distinct()
+    hashed = item_texts.select("item_key", windows("text").alias("windows"))
+    seeds = hashed.select("item_key", (F.size("windows") + MIN_MATCH - 1).alias("words"), F.explode("windows").alias("window"))
+    # A stored table has a known size, by which Spark chooses to broadcast it or not.
+    seeds = stored(seeds.groupBy("item_key", "words", "window").agg(F.count("*").alias("places")), "benchmark_windows")
+
+    met = texts.select("leaked_key", F.explode(F.array_distinct(windows("text"))).alias("window")).join(seeds, "window").distinct()
+    # A shared window covers at most its own words at each of its places in the item.
+    pairs = met.groupBy("leaked_key", "item_key", "words").agg(F.sum("places").alias("places"))
+    pairs = stored(pairs.filter(F.col("places") * MIN_MATCH >= min_coverage * F.col("words")).drop("places"), "benchmark_pairs")
+
+    compared = texts.join(pairs.select("leaked_key").distinct(), "leaked_key", "left_semi").dropDuplicates(["leaked_key"])
+    tiled = (
+        pairs.join(compared, "leaked_key")
+        .join(item_texts.withColumnRenamed("text", "item"), "item_key")
+        .select("leaked_key", "item_key", "words", tiles("text", "item").alias("tiles"))
+        .withColumn("coverage", F.aggregate("tiles", F.lit(0), lambda total, t: total + t["words"]) / F.col("words"))
+        .filter(F.col("coverage") >= min_coverage)
+    )
+    named = tiled.join(items.select("item_key", "item_id").distinct(), "item_key")
+    return stored(named.select("leaked_key", "item_id", "coverage", "tiles"), "benchmark_leaks")
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Rows of ``docs`` whose ``text`` holds no benchmark item, unchanged."""
+    leaks = leaked_items(docs, benchmark, min_coverage).select("leaked_key").distinct()
+    return docs.join(leaks, text_key() == F.col("leaked_key"), "left_anti")
 
 
 def run_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document and benchmark item that leaked into it."""
     docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text")
-    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    found = docs.select("doc_id", F.explode(leaked_items(F.col("text"), benchmark)).alias("leak"))
-    return found.select("doc_id", "leak.item_id", "leak.coverage", F.size("leak.tiles").alias("n_tiles"), "leak.tiles")
+    leaks = leaked_items(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    found = docs.select("doc_id", text_key().alias("leaked_key")).join(leaks, "leaked_key")
+    return found.select("doc_id", "item_id", "coverage", F.size("tiles").alias("n_tiles"), "tiles")

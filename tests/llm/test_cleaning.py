@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import personal_data, secret_scan, url_filter
-from strata.llm.decontaminate import BenchmarkIndex, leaked_items, tile
+from strata.llm.decontaminate import leaked_items, text_key, tile, without_leaks, words_of
 
 KEY = "AKIA" + "MADEUPKEY0123456"  # invented, opens nothing
 
@@ -129,16 +129,61 @@ def test_leaks_are_found_reordered_and_clean_texts_left(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     words = item.split()
     texts = [f"Before, {item.upper()}! after", " ".join(["x", *words[6:], "y", *words[:6]]), " ".join(words[:5]), None, ""]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
-    found = docs.select("doc_id", F.explode(leaked_items(F.col("text"), benchmark)).alias("l")).orderBy("doc_id").collect()
-    assert [(r["doc_id"], r["l"]["item_id"], r["l"]["coverage"], len(r["l"]["tiles"])) for r in found] == [(0, 1, 1.0, 1), (1, 1, 1.0, 2)]
-
-
-def test_tiles_never_overlap():
-    index = BenchmarkIndex([(1, "a b a b a b a b")], size=2)
-    (_, _, tiles), = index.leaks("a b a b a b x a b")
-    for part in (0, 1):
-        used = [t[part] + k for t in tiles for k in range(t[2])]
-        assert len(used) == len(set(used))
-    assert tile([], 2) == []
+    texts += [texts[0]]
+    docs = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts)], "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "too short"), (4, item)], "item_id long, text string")
+    leaks = leaked_items(docs, benchmark)
+    found = docs.select("doc_id", text_key().alias("leaked_key")).join(leaks, "leaked_key").orderBy("doc_id", "item_id").collect()
+    assert [(r["doc_id"], r["item_id"], r["coverage"], len(r["tiles"])) for r in found] == [
+        (doc, item, 1.0, n) for doc, n in ((0, 1), (1, 2), (5, 1)) for item in (1, 4)
+    ]
+    kept = without_leaks(docs, benchmark)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4]
+    assert without_leaks(docs, benchmark.limit(0)).count() == 6 and leaked_items(docs.limit(0), benchmark).count() == 0
+
+
+def tiled_by_trying_all(doc, item, size):
+    """Greedy tiling that compares every pair of places."""
+    used, tiles = (set(), set()), []
+    while True:
+        best = (size - 1, 0, 0)
+        for d in range(len(doc)):
+            for i in range(len(item)):
+                n = 0
+                while d + n < len(doc) and i + n < len(item) and doc[d + n] == item[i + n] and d + n not in used[0] and i + n not in used[1]:
+                    n += 1
+                if n > best[0]:
+                    best = (n, d, i)
+        n, d, i = best
+        if n < size:
+            return tiles
+        tiles.append((d, i, n))
+        used[0].update(range(d, d + n))
+        used[1].update(range(i, i + n))
+
+
+def test_tiles_equal_trying_all_places():
+    dice = random.Random(5)
+    for _ in range(300):
+        doc, item = (dice.choices("abcd"[: dice.randint(1, 4)], k=dice.randint(0, 24)) for _ in range(2))
+        assert tile(doc, item, 2) == tiled_by_trying_all(doc, item, 2)
+
+
+def test_leaks_equal_tiling_every_pair(spark):
+    dice = random.Random(6)
+    items = [" ".join(dice.choices("abcdefgh", k=dice.randint(4, 30))) for _ in range(12)]
+    texts = [" ".join(dice.sample([*items, *(" ".join(dice.choices("abcdefgh", k=9)) for _ in range(20))], 4)) for _ in range(40)]
+    docs, benchmark = (spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string") for key, rows in (("doc_id", texts), ("item_id", items)))
+    found = docs.select("doc_id", text_key().alias("leaked_key")).join(leaked_items(docs, benchmark), "leaked_key").collect()
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            share = sum(n for *_, n in tiled_by_trying_all(text.split(), item.split(), 5)) / len(item.split())
+            if share >= 0.5:
+                expected[d, i] = share
+    assert {(r["doc_id"], r["item_id"]): r["coverage"] for r in found} == expected and expected
+
+
+def test_texts_that_repeat_a_word_are_tiled_in_one_piece():
+    assert tile(["so"] * 200_000, ["so"] * 150_000) == [(0, 0, 150_000)]
+    assert words_of(None) == [] and tile([], ["a"]) == []
