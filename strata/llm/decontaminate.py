@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,20 +105,22 @@ def tile(doc_words: Sequence[str], item_words: Sequence[str], size: int = MIN_MA
     return tiles
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def windows(texts: pd.Series) -> pd.Series:
+def window_hashes(text: str | None) -> np.ndarray:
     """Hash of every window of ``MIN_MATCH`` words."""
+    words = words_of(text)
+    ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    n = max(0, len(ids) - MIN_MATCH + 1)
+    hashes = np.zeros(n, np.uint64)
+    for i in range(MIN_MATCH):
+        hashes = hashes * np.uint64(_BASE) + ids[i : i + n]
+    return hashes.view(np.int64)
 
-    def hashes(text: str | None) -> np.ndarray:
-        words = words_of(text)
-        ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        n = max(0, len(ids) - MIN_MATCH + 1)
-        out = np.zeros(n, np.uint64)
-        for i in range(MIN_MATCH):
-            out = out * np.uint64(_BASE) + ids[i : i + n]
-        return out.view(np.int64)
 
-    return pd.Series([hashes(text) for text in texts], dtype=object)
+@F.arrow_udf(ArrayType(LongType()))
+def windows(texts: pa.Array) -> pa.Array:
+    hashes = [window_hashes(text.as_py()) for text in texts]
+    ends = np.cumsum([0, *map(len, hashes)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *hashes])))
 
 
 @F.pandas_udf(ArrayType(TILE))
@@ -156,7 +159,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     # A stored table has a known size, by which Spark chooses to broadcast it or not.
     seeds = stored(seeds.groupBy("item_key", "words", "window").agg(F.count("*").alias("places")), "benchmark_windows")
 
-    met = texts.select("leaked_key", F.explode(F.array_distinct(windows("text"))).alias("window")).join(seeds, "window").distinct()
+    met = texts.select("leaked_key", F.explode(windows("text")).alias("window")).join(seeds, "window").distinct()
     # A shared window covers at most its own words at each of its places in the item.
     pairs = met.groupBy("leaked_key", "item_key", "words").agg(F.sum("places").alias("places"))
     pairs = stored(pairs.filter(F.col("places") * MIN_MATCH >= min_coverage * F.col("words")).drop("places"), "benchmark_pairs")

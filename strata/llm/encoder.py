@@ -73,6 +73,10 @@ class ChunkEncoder:
         """Smallest unsigned numpy type that holds every id."""
         return "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
+    def forget(self) -> None:
+        """Free the remembered chunks, so that an idle worker process holds none."""
+        self._young, self._old = {}, {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = []
         for text in texts:

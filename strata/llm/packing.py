@@ -159,6 +159,7 @@ def encode_documents(
                     rows, columns=["number", "n", "rest", "rank", "windows", "sums", "rest_crc32", "rest_ids"]
                 )
                 yield out.assign(doc_id=pd.Series(exact_keys(piece["k"]), dtype=object), part=part)
+        encoder.forget()
 
     rows = docs.select(F.col(key).cast("string").alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     schema = (
