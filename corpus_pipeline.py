@@ -4,6 +4,8 @@ Every stage takes the documents its predecessor kept and returns documents with
 the same columns; the last returns the packed pieces.  Each result is stored as
 Parquet in the shared folder before the next stage reads it, so a lost executor
 costs one stage's tasks at most.
+
+The stages lower the session's Arrow batch size, see ``small_batches``.
 """
 
 from __future__ import annotations
@@ -16,9 +18,21 @@ from strata.llm.encoder import tokenizer_file
 from strata.workspace import run_dir, table_path
 
 
+# Documents that a Python worker holds at a time.
+BATCH_DOCUMENTS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python in small batches.  Spark's 10,000 rows a batch
+    are meant for narrow rows; of documents, each worker would hold hundreds of
+    megabytes, and keep them for the stages that follow."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_DOCUMENTS))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below one half; null and empty texts stay unless empty
     texts are labelled toxic."""
+    small_batches(spark)
     scored = toxicity.trained(spark, sf_dir).score(docs, score="_toxicity")
     return scored.filter(F.col("_toxicity") < 0.5).select(*docs.columns)
 
@@ -26,6 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates (80%
     of their five-word shingles).  Documents without text or id all stay."""
+    small_batches(spark)
     groups = set_join.near_duplicates(docs)
     path = run_dir(spark, "near_duplicates")
     groups.filter("component_id < doc_id").select("doc_id").write.parquet(path)
@@ -34,18 +49,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    small_batches(spark)
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
     return decontaminate.without_leaks(docs, benchmark)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced in their texts."""
+    small_batches(spark)
     clean = secret_scan.scan_documents(docs).withColumn("text", F.col("secrets.clean"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents packed into sequences of 2048 ids."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
 
 
