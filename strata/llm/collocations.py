@@ -33,6 +33,7 @@ SHARES = 64
 BLOCK_BYTES = 8_000_000
 
 _NEVER = 255
+_BITMAP_BITS = 1 << 15  # of one of Spark's bitmaps
 _BREAK = b"\xff"  # marks the end of a piece; no byte of UTF-8 text
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TABLE = bytes.maketrans(
@@ -136,6 +137,16 @@ def count_block(block: bytes, lang: str, reached: np.ndarray, step: int, shards:
             since[possible] = np.maximum(reached[_addresses(code[possible], len(reached))], start[possible])
 
 
+def _marked(addresses: DataFrame) -> DataFrame:
+    """Bitmaps of the ``address``es that occur, each with its ``first`` address:
+    however many phrases there are, they take a bit an address."""
+    place = F.col("address") + 1  # bitmaps number their bits from 1
+    bitmaps = addresses.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    return bitmaps.select(((F.col("bucket") - 1) * _BITMAP_BITS).alias("first"), "bits")
+
+
 def frequent_phrases(
     docs: DataFrame, min_count: int = 30, longest: int = 4, shards: int = SHARDS, size: int = ADDRESSES
 ) -> DataFrame:
@@ -186,12 +197,13 @@ def frequent_phrases(
         counted.append(table.filter(done))
         running = table.filter(~done)
         frequent = table.filter((F.col("n") >= min_count) & F.col("words").between(1, longest - 1))
-        found = frequent.select("lang", "phrase").mapInPandas(addresses, "address long").distinct().toPandas()
-        fresh = found["address"].to_numpy(np.int64)
-        fresh = fresh[reached[fresh] == _NEVER]
+        found = frequent.select("lang", "phrase").mapInPandas(addresses, "address long")
         step += 1
-        if len(fresh):
-            reached[fresh] = last = step
+        for first, bits in _marked(found).collect():  # a bit an address
+            marked = first + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
+            fresh = marked[reached[marked] == _NEVER]
+            if len(fresh):
+                reached[fresh] = last = step
     result = counted[0]
     for table in counted[1:]:
         result = result.unionByName(table)

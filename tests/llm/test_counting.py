@@ -85,6 +85,23 @@ def test_collocations_equal_brute_force(spark, monkeypatch, shards):
     assert sorted(map(tuple, found)) == sorted(brute_collocations([r[:2] for r in rows], 12, 4, 80, 25))
 
 
+def test_frequent_phrases_stay_out_of_the_driver(spark, monkeypatch):
+    texts = [(" ".join(f"w{i}" for i in range(start, start + 50)), "en") for start in range(0, 3000, 50)]
+    docs = spark.createDataFrame(2 * texts, "text string, lang string")
+    fetched = []
+    for name in ("collect", "toPandas"):
+        def counted(frame, fetch=getattr(type(docs), name)):
+            rows = fetch(frame)
+            fetched.append(len(rows))
+            return rows
+
+        monkeypatch.setattr(type(docs), name, counted)
+    phrases = collocations.frequent_phrases(docs, min_count=2, size=1 << 16)
+    monkeypatch.undo()
+    assert phrases.filter("words > 0").count() == 60 * (50 + 49 + 48 + 47)
+    assert fetched and max(fetched) <= 2  # bitmaps of 32,768 addresses
+
+
 def test_blocks_are_cut_between_pieces():
     texts = [b"A b. c\nd", None, b"", b"e f g h i j k l m", b"n, o" * 20]
     blocks = list(collocations._blocks(texts, 10))
