@@ -2,29 +2,33 @@
 
 The tokenizers in use never join text across a space that is followed by a
 non-space character, so a text's ids are the ids of its chunks between such
-spaces, one after the other.  Most chunks repeat, so each worker keeps the ids
-of chunks it has met and sends only new ones to the library.
+spaces, one after the other.  Most chunks repeat, so many texts are taken
+together and the library gets each of their chunks once.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import struct
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPLIT = re.compile(r" (?=\S)").split
 _WIDE_GAP = re.compile(r" \s").search
 # Words made of plain letters, with full stops, commas and single line breaks
-# between them: every tokenizer in use breaks them into exactly these pieces.
+# between them.  No token of the tokenizers in use reaches from letters into
+# marks or line breaks, so their models need no regular expression to split them.
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(rf" ?[{_LETTER}]++(?:(?:[.,]++\n?|\n)[{_LETTER}]++)*+[.,]*+").fullmatch
-_PIECES = re.compile(rf" ?[{_LETTER}]+|[.,]+|\n").findall
+_PLAIN = re.compile(rf"[{_LETTER}]++(?:(?:[.,]++\n?|\n)[{_LETTER}]++)*+[.,]*+").fullmatch
+_MARKS = re.compile(r"[.,]+")
 
-# Chunks sent to the library as one string, joined by a special token.
-_TOGETHER = 64
+# Texts worth encoding together: the more, the fewer distinct chunks each adds.
+TOGETHER = 4_000
+# Chunks sent to the library as one string, with a separator between them.
+_JOINED = 64
 
 
 def exact_keys(keys) -> list[int | None]:
@@ -42,101 +46,131 @@ class ChunkEncoder:
     """Texts to little-endian unsigned 32-bit ids, equal to encoding each whole
     text with ``add_special_tokens=False``.
 
-    A chunk is remembered under its text without the space before it; the
-    chunk at the start of a text, which has none, under its text with one.
-    ``memo_chunks`` bounds each of the two generations of remembered chunks
-    (about 0.2 kB a chunk): when the younger is full it becomes the older, and
-    chunks not met again since are forgotten.
+    ``memo_chunks`` bounds the chunks of the texts taken together, and with them
+    the memory (about 0.1 kB a chunk); a text of more is taken alone.  Text with
+    few spaces counts as a chunk every 8 characters.
     """
 
-    def __init__(self, path: str, separator: str = "<|endoftext|>", memo_chunks: int = 200_000):
+    def __init__(self, path: str, separator: str = "<|endoftext|>", memo_chunks: int = 2_000_000):
         # Spark's tasks use every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._tokenize = self.tokenizer.model.tokenize
-        self._separator = separator
-        self._separator_id = self.tokenizer.token_to_id(separator)
+        self._separator = (separator, self.tokenizer.token_to_id(separator))
         self._limit = memo_chunks
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-        # What the model sees for a letter, and for the space before a word.
+        # The model alone encodes plain chunks, given as the tokenizer would hand
+        # them over; a zero byte, which joins with nothing, stands between them.
         normalize = getattr(self.tokenizer.normalizer, "normalize_str", str)
         seen_as = self.tokenizer.pre_tokenizer.pre_tokenize_str
+
+        def seen(text: str) -> str:
+            return "".join(piece for piece, _ in seen_as(normalize(text)))
+
+        self._model = Tokenizer(self.tokenizer.model)
+        self._apart = bool(self.tokenizer.model.end_of_word_suffix)
+        if self._apart:  # words and marks stand alone, white space is dropped
+            self._model.pre_tokenizer = CharDelimiterSplit(" ")
         letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTER}]", c)]
-        self._letters = str.maketrans({c: seen_as(normalize(c))[0][0] for c in letters})
-        self._space = seen_as(" a")[0][0][:-1]
+        self._as_seen = str.maketrans({c: seen(c) for c in letters})
+        self._line_break = " " if self._apart else seen("\n")
+        self._space = " " if self._apart else seen(" a")[:-1]
+        zero = seen("\0")
+        self._zero_id = self._model.encode(zero, add_special_tokens=False).ids[0]
+        self._between = (" " if self._apart else "") + zero + self._space
 
     @property
     def id_type(self) -> str:
         """Smallest unsigned numpy type that holds every id."""
         return "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
-    def forget(self) -> None:
-        """Free the remembered chunks, so that an idle worker process holds none."""
-        self._young, self._old = {}, {}
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = []
-        for text in texts:
-            chunks = _SPLIT(text) if _WIDE_GAP(text) else text.split(" ")
-            chunks[0] = " " + chunks[0]
-            parts.append(chunks)
-        new = set().union(*parts).difference(self._young)
-        if len(self._young) + len(new) > self._limit:
-            self._old, self._young = self._young, {}
-            new = set().union(*parts)
-        self._learn(new)
-        ids_of = self._young.__getitem__
-        return [b"".join(map(ids_of, p)) for p in parts]
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Remember the ids of ``chunks``."""
-        young, old = self._young, self._old
-        plain, others = [], []
-        for chunk in chunks:
-            if chunk in old:
-                young[chunk] = old[chunk]
-            else:
-                (plain if _PLAIN(chunk) else others).append(chunk)
-        self._ask_library(others)
-        for chunk in plain:
-            first, *rest = _PIECES(chunk)
-            ids = self._piece(first)
-            young[chunk] = b"".join([ids, *[self._piece(" " + r) for r in rest]]) if rest else ids
-
-    def _piece(self, piece: str) -> bytes:
-        """Ids of a run of letters, of marks or of one line break."""
-        ids = self._young.get(piece)
-        if ids is None:
-            word = piece.lstrip(" ")
-            if word.isalpha():
-                word = word.translate(self._letters)
-                found = [t.id for t in self._tokenize(word if piece[0] == " " else self._space + word)]
+        encoded: list[bytes] = []
+        start = held = 0
+        for end, text in enumerate(texts):
+            n = max(text.count(" ") + 1, len(text) // 8)
+            if end > start and held + n > self._limit:
+                encoded += self._encode_together(texts[start:end])
+                start, held = end, 0
+            held += n
+        return encoded + self._encode_together(texts[start:]) if texts else []
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
+        wide = {i: _SPLIT(text) for i, text in enumerate(texts) if _WIDE_GAP(text)}
+        order = [i for i in range(len(texts)) if i not in wide] + list(wide)
+        strings = pa.large_string()
+        parts = pa.chunked_array([
+            pc.split_pattern(pa.array([texts[i] for i in order[: len(texts) - len(wide)]], strings), " "),
+            pa.array(wide.values(), pa.list_(strings)),
+        ])
+        ends = np.cumsum(pc.list_value_length(parts).to_numpy())
+        starts = np.append(0, ends[:-1])
+        distinct = pc.list_flatten(parts).combine_chunks().dictionary_encode()
+        chunks, number = distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), distinct.indices.to_numpy().astype(np.int64)
+        # The chunk at the start of a text has no space before it.
+        first = [chunks[n] for n in number[starts].tolist()]
+        number[starts] = len(chunks) + np.arange(len(first))
+        used = (np.bincount(number, minlength=len(chunks)) > 0).tolist()
+        ids, place, size = self._ids_of([c if u else None for c, u in zip(chunks, used)], first)
+
+        sizes = size[number]
+        total = np.append(0, np.cumsum(sizes))
+        at = np.repeat(place[number] - total[:-1], sizes)
+        at += np.arange(total[-1])
+        data = ids[at].tobytes()
+        encoded = [b""] * len(texts)
+        for i, start, end in zip(order, (4 * total[starts]).tolist(), (4 * total[ends]).tolist()):
+            encoded[i] = data[start:end]
+        return encoded
+
+    def _ids_of(self, chunks: list[str | None], first: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of ``chunks`` (None: not wanted), each after a space, and of those
+        that come ``first``: where each one's ids begin, and how many they are."""
+        ascii_, plain, others, special = [], [], [], []
+        for i, chunk in enumerate(chunks):
+            if chunk is None:
+                continue
+            if _PLAIN(chunk):  # translating ASCII alone is faster
+                (ascii_ if chunk.isascii() else plain).append(i)
             else:
-                found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            ids = self._young[piece] = struct.pack(f"<{len(found)}I", *found)
-        return ids
-
-    def _ask_library(self, chunks: list[str]) -> None:
-        text_of = {c: c[1:] if c[0] == " " else " " + c for c in chunks if c}
-        text_of.update({c: " " for c in chunks if not c})
-        odd = [c for c in chunks if "<|" in c]
-        plain = [c for c in chunks if "<|" not in c]
-        groups = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
-        joined = self.tokenizer.encode_batch_fast(
-            [self._separator.join(map(text_of.__getitem__, g)) for g in groups], add_special_tokens=False
-        )
-        for group, encoding in zip(groups, joined):
-            ids = np.array(encoding.ids, "<u4")
-            ends = [*np.flatnonzero(ids == self._separator_id).tolist(), len(ids)]
-            data, start = ids.tobytes(), 0
-            for chunk, end in zip(group, ends):
-                self._young[chunk] = data[4 * start : 4 * end]
-                start = end + 1
-        for chunk, encoding in zip(odd, self.tokenizer.encode_batch_fast([text_of[c] for c in odd], add_special_tokens=False)):
-            self._young[chunk] = np.array(encoding.ids, "<u4").tobytes()
+                (special if "<|" in chunk else others).append(i)
+        plain = ascii_ + plain
+        texts = [None if c is None else " " + c for c in chunks] + first
+        begins = range(len(chunks), len(texts))
+        special += [i for i in begins if "<|" in texts[i]]
+        others += [i for i in begins if "<|" not in texts[i]]
+        found, place, size = [], np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+        before = 0
+
+        def keep(members: list[int], encodings: list, separator_id: int) -> None:
+            nonlocal before
+            if not members:
+                return
+            ids = np.concatenate([np.array([*e.ids, separator_id], "<i8") for e in encodings])
+            ends = np.flatnonzero(ids == separator_id)
+            starts = np.append(0, ends[:-1] + 1)
+            place[members], size[members] = before + starts, ends - starts
+            found.append(ids.astype("<u4"))
+            before += len(ids)
+
+        def groups(members: list[int], of: list) -> list[list[str]]:
+            return [[of[i] for i in members[at : at + _JOINED]] for at in range(0, len(members), _JOINED)]
+
+        encode = self.tokenizer.encode_batch_fast
+        keep(plain, self._model.encode_batch_fast([self._seen(g) for g in groups(plain, chunks)], add_special_tokens=False), self._zero_id)
+        separator, separator_id = self._separator
+        keep(others, encode([separator.join(g) for g in groups(others, texts)], add_special_tokens=False), separator_id)
+        keep(special, encode([texts[i] for i in special], add_special_tokens=False), -1)
+        return np.concatenate(found), place, size
+
+    def _seen(self, chunks: list[str]) -> str:
+        """Plain ``chunks`` as the model takes them."""
+        text = "\0".join(chunks)
+        if self._apart:
+            text = _MARKS.sub(r" \g<0> ", text)
+        text = text.translate(self._as_seen).replace("\n", self._line_break)
+        return self._space + text.replace("\0", self._between)
 
 
 @lru_cache(maxsize=1)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.encoder import exact_keys, shared_encoder, tokenizer_file
+from strata.llm.encoder import TOGETHER, exact_keys, shared_encoder, tokenizer_file
 from strata.workspace import run_dir, table_path
 
 WINDOW = 2048
@@ -141,8 +141,8 @@ def encode_documents(
         encoder, part = shared_encoder(tokenizer), TaskContext.get().partitionId()
         seen, windows, number = np.zeros(window, np.int64), 0, 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                piece = batch.iloc[at : at + 500]
+            for at in range(0, len(batch), TOGETHER):
+                piece = batch.iloc[at : at + TOGETHER]
                 rows = []
                 for data in encoder.encode(piece["t"].tolist()):
                     data += end
@@ -159,7 +159,6 @@ def encode_documents(
                     rows, columns=["number", "n", "rest", "rank", "windows", "sums", "rest_crc32", "rest_ids"]
                 )
                 yield out.assign(doc_id=pd.Series(exact_keys(piece["k"]), dtype=object), part=part)
-        encoder.forget()
 
     rows = docs.select(F.col(key).cast("string").alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     schema = (

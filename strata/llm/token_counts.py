@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.encoder import shared_encoder, tokenizer_file
+from strata.llm.encoder import TOGETHER, shared_encoder, tokenizer_file
 from strata.workspace import table_path
 
 # Characters of a window and of the overlap tried first.
@@ -87,8 +87,8 @@ def token_count(text: Column, tokenizer: str) -> Column:
             counts = pd.Series(0, index=texts.index, dtype="int64")
             huge = texts.str.len() > WINDOW
             short = texts[~huge]
-            for at in range(0, len(short), 500):
-                part = short.iloc[at : at + 500]
+            for at in range(0, len(short), TOGETHER):
+                part = short.iloc[at : at + TOGETHER]
                 counts[part.index] = [len(ids) // 4 for ids in encoder.encode(part.tolist())]
             for i, t in texts[huge].items():
                 counts[i] = count_tokens(encoder.tokenizer, t)

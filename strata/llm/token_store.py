@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import perfect_hash
-from strata.llm.encoder import exact_keys, shared_encoder, tokenizer_file
+from strata.llm.encoder import TOGETHER, exact_keys, shared_encoder, tokenizer_file
 from strata.workspace import run_dir, table_path
 
 # Ids after which a shard is closed (a longer document still stays whole).
@@ -110,8 +110,8 @@ def write_shards(
         ids: list[bytes] = []
         held = 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+            for at in range(0, len(batch), TOGETHER):
+                part = batch.iloc[at : at + TOGETHER]
                 for k, data in zip(exact_keys(part["k"]), encoder.encode(part["t"].tolist())):
                     keys.append(k)
                     ids.append(data + end)

@@ -86,3 +86,24 @@ def test_empty_tables(spark):
     assert packing.pack_documents(empty, file, end_id=1).count() == 0
     token_store.write_shards(empty, path, file, end_id=2)
     assert token_store.stored_documents(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_chunk_of_many_texts_is_encoded_once(name, monkeypatch):
+    encoder, tokenizer = ChunkEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    texts = [f"Text {i} of àny wörds, no{i % 7}*** more.\nThen x" + "abcdefg"[i % 7] * 5 for i in range(300)]
+    sent = []
+
+    class Counted:
+        def __init__(self, library):
+            self.library = library
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return self.library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Counted(encoder.tokenizer))
+    monkeypatch.setattr(encoder, "_model", Counted(encoder._model))
+    found = [np.frombuffer(d, "<u4").tolist() for d in encoder.encode(texts)]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(sent) < 20 and sum("***" in t for t in sent) == 1
