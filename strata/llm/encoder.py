@@ -3,14 +3,17 @@
 The tokenizers in use never join text across a space that is followed by a
 non-space character, so a text's ids are the ids of its chunks between such
 spaces, one after the other.  Most chunks repeat, so many texts are taken
-together and the library gets each of their chunks once.
+together and the library gets each of their chunks once.  Short chunks are
+remembered with their ids for the texts that follow.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,18 @@ _WIDE_GAP = re.compile(r" \s").search
 # between them.  No token of the tokenizers in use reaches from letters into
 # marks or line breaks, so their models need no regular expression to split them.
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(rf"[{_LETTER}]++(?:(?:[.,]++\n?|\n)[{_LETTER}]++)*+[.,]*+").fullmatch
+_PLAIN = rf"\A[{_LETTER}]+(?:(?:[.,]+\n?|\n)[{_LETTER}]+)*[.,]*\z"
 _MARKS = re.compile(r"[.,]+")
 
 # Texts worth encoding together: the more, the fewer distinct chunks each adds.
-TOGETHER = 4_000
-# Chunks sent to the library as one string, with a separator between them.
+TOGETHER = 2_000
+# Chunks sent to the library as one string, with a separator between them, and
+# strings sent at a time: its results take far more memory than the ids.
 _JOINED = 64
+_STRINGS = 64
+# Chunks remembered, and the bytes up to which a chunk is short.
+REMEMBERED = 500_000
+_SHORT = 64
 
 
 def exact_keys(keys) -> list[int | None]:
@@ -42,12 +50,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _id_bytes(ids: list[list[int]]) -> pa.Array:
+    """Lists of ids as little-endian unsigned 32-bit."""
+    offsets = np.append(0, 4 * np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))).astype("<i8")
+    data = np.fromiter(chain.from_iterable(ids), "<u4", offsets[-1] // 4)
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _joined_values(values: pa.Array, borders: np.ndarray) -> pa.Array:
+    """The binary ``values`` between every two ``borders`` as one value.  Their
+    bytes already follow one another."""
+    _, offsets, data = values.buffers()
+    at = np.frombuffer(offsets, "<i8", len(values) + 1, 8 * values.offset)[borders.astype(np.int64)]
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(at), data])
+
+
 class ChunkEncoder:
     """Texts to little-endian unsigned 32-bit ids, equal to encoding each whole
     text with ``add_special_tokens=False``.
 
     ``memo_chunks`` bounds the chunks of the texts taken together, and with them
-    the memory (about 0.1 kB a chunk); a text of more is taken alone.  Text with
+    the memory (about 0.1 kB a chunk, as for remembered ones); a text of more is taken alone.  Text with
     few spaces counts as a chunk every 8 characters.
     """
 
@@ -55,30 +78,32 @@ class ChunkEncoder:
         # Spark's tasks use every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self._separator = (separator, self.tokenizer.token_to_id(separator))
         self._limit = memo_chunks
         # The model alone encodes plain chunks, given as the tokenizer would hand
-        # them over; a zero byte, which joins with nothing, stands between them.
+        # them over.  Where many go as one string, a zero byte, which joins with
+        # nothing, stands between them.
         normalize = getattr(self.tokenizer.normalizer, "normalize_str", str)
         seen_as = self.tokenizer.pre_tokenizer.pre_tokenize_str
 
         def seen(text: str) -> str:
             return "".join(piece for piece, _ in seen_as(normalize(text)))
 
-        self._model = Tokenizer(self.tokenizer.model)
+        self._model, self._tokenize = Tokenizer(self.tokenizer.model), self.tokenizer.model.tokenize
+        # Words and marks stand alone, white space is dropped.
         self._apart = bool(self.tokenizer.model.end_of_word_suffix)
-        if self._apart:  # words and marks stand alone, white space is dropped
-            self._model.pre_tokenizer = CharDelimiterSplit(" ")
         letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTER}]", c)]
         self._as_seen = str.maketrans({c: seen(c) for c in letters})
-        self._line_break = " " if self._apart else seen("\n")
-        self._space = " " if self._apart else seen(" a")[:-1]
+        self._line_break = seen("\n")
+        self._space = seen(" a")[:-1]
         zero = seen("\0")
         self._zero_id = self._model.encode(zero, add_special_tokens=False).ids[0]
-        self._between = (" " if self._apart else "") + zero + self._space
+        self._between = zero + self._space
+        # Remembered chunks, the ids of each, and whether it was met again.
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._met = np.zeros(0, bool)
 
     @property
     def id_type(self) -> str:
@@ -107,69 +132,94 @@ class ChunkEncoder:
         ends = np.cumsum(pc.list_value_length(parts).to_numpy())
         starts = np.append(0, ends[:-1])
         distinct = pc.list_flatten(parts).combine_chunks().dictionary_encode()
-        chunks, number = distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), distinct.indices.to_numpy().astype(np.int64)
+        chunks, number = distinct.dictionary, distinct.indices.to_numpy().copy()
         # The chunk at the start of a text has no space before it.
-        first = [chunks[n] for n in number[starts].tolist()]
+        first = chunks.take(pa.array(number[starts]))
         number[starts] = len(chunks) + np.arange(len(first))
-        used = (np.bincount(number, minlength=len(chunks)) > 0).tolist()
-        ids, place, size = self._ids_of([c if u else None for c, u in zip(chunks, used)], first)
-
-        sizes = size[number]
-        total = np.append(0, np.cumsum(sizes))
-        at = np.repeat(place[number] - total[:-1], sizes)
-        at += np.arange(total[-1])
-        data = ids[at].tobytes()
-        encoded = [b""] * len(texts)
-        for i, start, end in zip(order, (4 * total[starts]).tolist(), (4 * total[ends]).tolist()):
-            encoded[i] = data[start:end]
-        return encoded
-
-    def _ids_of(self, chunks: list[str | None], first: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of ``chunks`` (None: not wanted), each after a space, and of those
-        that come ``first``: where each one's ids begin, and how many they are."""
-        ascii_, plain, others, special = [], [], [], []
-        for i, chunk in enumerate(chunks):
-            if chunk is None:
-                continue
-            if _PLAIN(chunk):  # translating ASCII alone is faster
-                (ascii_ if chunk.isascii() else plain).append(i)
-            else:
-                (special if "<|" in chunk else others).append(i)
-        plain = ascii_ + plain
-        texts = [None if c is None else " " + c for c in chunks] + first
-        begins = range(len(chunks), len(texts))
-        special += [i for i in begins if "<|" in texts[i]]
-        others += [i for i in begins if "<|" not in texts[i]]
-        found, place, size = [], np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-        before = 0
-
-        def keep(members: list[int], encodings: list, separator_id: int) -> None:
-            nonlocal before
-            if not members:
-                return
-            ids = np.concatenate([np.array([*e.ids, separator_id], "<i8") for e in encodings])
-            ends = np.flatnonzero(ids == separator_id)
-            starts = np.append(0, ends[:-1] + 1)
-            place[members], size[members] = before + starts, ends - starts
-            found.append(ids.astype("<u4"))
-            before += len(ids)
-
-        def groups(members: list[int], of: list) -> list[list[str]]:
-            return [[of[i] for i in members[at : at + _JOINED]] for at in range(0, len(members), _JOINED)]
-
-        encode = self.tokenizer.encode_batch_fast
-        keep(plain, self._model.encode_batch_fast([self._seen(g) for g in groups(plain, chunks)], add_special_tokens=False), self._zero_id)
+        joined = _joined_values(self._ids_of(chunks, first).take(pa.array(number)), np.append(0, ends)).to_pylist()
+        return [data for _, data in sorted(zip(order, joined))]
+
+    def _ids_of(self, chunks: pa.Array, first: pa.Array) -> pa.Array:
+        """Ids of each of the distinct ``chunks``, after a space, and of those
+        that come ``first``."""
+        known = pc.index_in(chunks, value_set=self._known)
+        is_new = known.is_null()
+        new = chunks.filter(is_new)
+        found = self._encoded(new, first)
+        place = known.fill_null(0).to_numpy().copy()
+        self._met[place[~is_new.to_numpy(zero_copy_only=False)]] = True
+        place[is_new.to_numpy(zero_copy_only=False)] = len(self._known) + np.arange(len(new))
+        place = np.append(place, len(self._known) + np.arange(len(new), len(found)))
+        ids = pa.concat_arrays([self._known_ids, found]).take(pa.array(place))
+        short = pc.less_equal(pc.binary_length(new), _SHORT)
+        self._remember(new.filter(short), found[: len(new)].filter(short))
+        return ids
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        """Add ``chunks``, if need be in place of those not met again."""
+        if len(self._known) + len(chunks) > REMEMBERED:
+            met = pa.array(self._met)
+            self._known, self._known_ids = self._known.filter(met), self._known_ids.filter(met)
+            self._met = np.zeros(len(self._known), bool)
+        room = REMEMBERED - len(self._known)
+        self._known = pa.concat_arrays([self._known, chunks[:room]])
+        self._known_ids = pa.concat_arrays([self._known_ids, ids[:room]])
+        self._met = np.append(self._met, np.zeros(len(self._known) - len(self._met), bool))
+
+    def _encoded(self, chunks: pa.Array, first: pa.Array) -> pa.Array:
+        """What ``_ids_of`` returns, from the library."""
+        plain = pc.match_substring_regex(chunks, _PLAIN)
+        spaced = [" " + chunk for chunk in chunks.filter(pc.invert(plain)).to_pylist()]
+        others = pa.concat_arrays([pa.array(spaced, pa.large_string()), first])
+        special = pc.match_substring(others, "<|")
+        is_ascii = pc.string_is_ascii(chunks)  # translating ASCII alone is faster
+        found, order = [], []
+
+        def keep(
+            texts: pa.Array, chosen: pa.Array, places: np.ndarray, tokenizer, join: Callable[[list[str]], str],
+            separator_id: int, together: int = _JOINED,
+        ) -> None:
+            order.append(places[chosen.to_numpy(zero_copy_only=False)])
+            members = texts.filter(chosen).to_pylist()
+            strings = [join(members[at : at + together]) for at in range(0, len(members), together)]
+            for at in range(0, len(strings), _STRINGS):
+                encodings = tokenizer.encode_batch_fast(strings[at : at + _STRINGS], add_special_tokens=False)
+                flat: list[int] = []
+                for encoding in encodings:
+                    flat += encoding.ids
+                    flat.append(separator_id)
+                ids = np.array(flat, "<i8")
+                ends = np.flatnonzero(ids == separator_id)
+                offsets = np.append(0, 4 * (ends - np.arange(len(ends))))
+                data = ids[ids != separator_id].astype("<u4")
+                found.append(pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
+
+        at_plain = np.arange(len(chunks))
+        at_others = np.append(np.flatnonzero(~plain.to_numpy(zero_copy_only=False)), len(chunks) + np.arange(len(first)))
         separator, separator_id = self._separator
-        keep(others, encode([separator.join(g) for g in groups(others, texts)], add_special_tokens=False), separator_id)
-        keep(special, encode([texts[i] for i in special], add_special_tokens=False), -1)
-        return np.concatenate(found), place, size
+        if self._apart:
+            order.append(at_plain[plain.to_numpy(zero_copy_only=False)])
+            found.append(self._pieces_encoded(chunks.filter(plain)))
+        else:
+            keep(chunks, pc.and_(plain, is_ascii), at_plain, self._model, self._seen, self._zero_id)
+            keep(chunks, pc.and_(plain, pc.invert(is_ascii)), at_plain, self._model, self._seen, self._zero_id)
+        keep(others, pc.invert(special), at_others, self.tokenizer, separator.join, separator_id)
+        keep(others, special, at_others, self.tokenizer, "".join, -1, together=1)
+        found.append(pa.array([], pa.large_binary()))
+        return pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate(order))))
+
+    def _pieces_encoded(self, chunks: pa.Array) -> pa.Array:
+        """Ids of each of the plain ``chunks``, whose words and marks the model
+        encodes apart, each once."""
+        text = _MARKS.sub(r" \g<0> ", "\0".join(chunks.to_pylist())).translate(self._as_seen).replace("\n", " ")
+        parts = pc.split_pattern(pa.array(text.split("\0") if len(chunks) else [], pa.large_string()), " ")
+        distinct = pc.list_flatten(parts).dictionary_encode()
+        ids = [[token.id for token in self._tokenize(piece)] for piece in distinct.dictionary.to_pylist()]
+        return _joined_values(_id_bytes(ids).take(distinct.indices), np.append(0, np.cumsum(pc.list_value_length(parts))))
 
     def _seen(self, chunks: list[str]) -> str:
         """Plain ``chunks`` as the model takes them."""
-        text = "\0".join(chunks)
-        if self._apart:
-            text = _MARKS.sub(r" \g<0> ", text)
-        text = text.translate(self._as_seen).replace("\n", self._line_break)
+        text = "\0".join(chunks).translate(self._as_seen).replace("\n", self._line_break)
         return self._space + text.replace("\0", self._between)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from strata.llm import encoder as encoders
 from strata.llm import packing, perfect_hash, token_store
 from strata.llm.encoder import ChunkEncoder, tokenizer_file
 from strata.workspace import run_dir
@@ -107,3 +108,18 @@ def test_a_chunk_of_many_texts_is_encoded_once(name, monkeypatch):
     found = [np.frombuffer(d, "<u4").tolist() for d in encoder.encode(texts)]
     assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert len(sent) < 20 and sum("***" in t for t in sent) == 1
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_chunks_are_remembered_for_later_texts(name, monkeypatch):
+    monkeypatch.setattr(encoders, "REMEMBERED", 40)
+    encoder, tokenizer = ChunkEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    sent, encoded = [], encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda chunks, first: sent.append(chunks.to_pylist()) or encoded(chunks, first))
+    for i in range(12):  # made-up words, more in all than are remembered
+        texts = [f"Some word{'abcdefghijkl'[i]}{c} stay, others*** {'y' * 200} go" for c in "mnopq"]
+        found = [np.frombuffer(d, "<u4").tolist() for d in encoder.encode(texts)]
+        assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(encoder._known) <= 40
+    # Later texts send their own new words and the long one, which is not kept.
+    assert all(len(chunks) == 6 for chunks in sent[1:])
