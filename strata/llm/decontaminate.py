@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -116,6 +116,13 @@ def window_hashes(text: str | None) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def once(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """``udf`` evaluated once a row.  Spark evaluates a deterministic one again
+    wherever its result is used, each time in a Python worker of its own."""
+    return udf.asNondeterministic()
+
+
+@once
 @F.arrow_udf(ArrayType(LongType()))
 def windows(texts: pa.Array) -> pa.Array:
     hashes = [window_hashes(text.as_py()) for text in texts]
@@ -123,6 +130,7 @@ def windows(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *hashes])))
 
 
+@once
 @F.pandas_udf(ArrayType(TILE))
 def tiles(texts: pd.Series, items: pd.Series) -> pd.Series:
     found = (tile(words_of(text), words_of(item)) for text, item in zip(texts, items))

@@ -119,7 +119,10 @@ class ChunkEncoder:
                 encoded += self._encode_together(texts[start:end])
                 start, held = end, 0
             held += n
-        return encoded + self._encode_together(texts[start:]) if texts else []
+        encoded += self._encode_together(texts[start:]) if texts else []
+        # Arrow would keep the memory of freed arrays for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
     def _encode_together(self, texts: list[str]) -> list[bytes]:
         wide = {i: _SPLIT(text) for i, text in enumerate(texts) if _WIDE_GAP(text)}

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import personal_data, secret_scan, url_filter
-from strata.llm.decontaminate import leaked_items, text_key, tile, without_leaks, words_of
+from strata.llm.decontaminate import leaked_items, text_key, tile, tiles, windows, without_leaks, words_of
 
 KEY = "AKIA" + "MADEUPKEY0123456"  # invented, opens nothing
 
@@ -187,3 +187,13 @@ def test_leaks_equal_tiling_every_pair(spark):
 def test_texts_that_repeat_a_word_are_tiled_in_one_piece():
     assert tile(["so"] * 200_000, ["so"] * 150_000) == [(0, 0, 150_000)]
     assert words_of(None) == [] and tile([], ["a"]) == []
+
+
+def test_windows_and_tiles_are_worked_out_once(spark, capsys):
+    texts = spark.createDataFrame([("one two three four five six", "two three four five six")], "text string, item string")
+    tiled = texts.select(tiles("text", "item").alias("tiles")).filter(F.size("tiles") > 0)
+    hashed = texts.select(windows("text").alias("windows")).select(F.size("windows").alias("n"), F.explode("windows"))
+    for used_twice, rows in ((tiled, 1), (hashed, 2)):
+        used_twice.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+        assert used_twice.count() == rows
