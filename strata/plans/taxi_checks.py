taxi_load_reconcile: compare whole rows once

Symptom: Reconciling 2.2 million trips (0.04 GB) shuffled 643 MB, far more than it read.
Evidence: Storing the differences and building the per-file report each typed, shuffled and grouped every row of both tables anew, 322 MB a time.
Fix: Whole rows are grouped once, for the differences; the report adds up the stored differences and reads only the file name of all other rows.
Effect: at 1 GB of input CPU 834 -> 542 s, shuffle 6.45 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.01 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5648 -> 3070 s, shuffle 37.97 -> 18.92 GB, spill 29.71 -> 14.84 GB, read 12.01 -> 6.06 GB, longest task 40 -> 37 s, peak JVM execution memory of a task 940 -> 885 MB; with hot keys, at 1 GB of input CPU 842 -> 522 s, shuffle 6.41 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.taxi import TYPED_TRIPS_SQL, trips_of
-from strata.sinks.tables import commit, current
+from strata.sinks.tables import commit, current, read_table
 
 # --- a table against its source -------------------------------------------------
 
+REPORT_COUNTS = ("rows_expected", "rows_found", "rows_missing", "rows_surplus")
+
 
 def reconcile_load(source: DataFrame, loaded: DataFrame, root: str) -> DataFrame:
     """Compare a loaded trip table with its source row by row.
@@ -18,24 +20,29 @@ def reconcile_load(source: DataFrame, loaded: DataFrame, root: str) -> DataFrame
     matter.  The copies of a row that only one side has are stored as table
     ``differences`` (with ``missing`` and ``surplus``).  Returned is the table
     ``report``: per file the rows expected, found, missing and surplus, and
-    whether the load is complete.  One aggregate serves both, so copies of a row
-    are counted where they lie before any row moves.
+    whether the load is complete.  Whole rows move once, for the differences, and
+    copies of a row are counted where they lie before that.  The report adds up
+    the stored differences and needs only the file of every other row.
     """
-    sides = source.withColumn("_s", F.lit(1)).withColumn("_t", F.lit(0))
-    sides = sides.unionByName(loaded.withColumn("_s", F.lit(0)).withColumn("_t", F.lit(1)))
-    counted = sides.groupBy(*source.columns).agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
-    none = F.lit(0).cast("long")
-    counted = counted.withColumn("missing", F.greatest(F.col("_s") - F.col("_t"), none)).withColumn(
-        "surplus", F.greatest(F.col("_t") - F.col("_s"), none)
+    spark = source.sparkSession
+    sides = source.withColumn("_n", F.lit(1)).unionByName(loaded.withColumn("_n", F.lit(-1)))
+    more, none = F.col("_n"), F.lit(0).cast("long")  # copies that the source has beyond the table's
+    differences = sides.groupBy(*source.columns).agg(F.sum("_n").alias("_n")).filter(more != 0).select(
+        *source.columns, F.greatest(more, none).alias("missing"), F.greatest(-more, none).alias("surplus")
     )
-    commit(counted.filter("missing + surplus > 0").drop("_s", "_t"), f"{root}/differences")
-    report = counted.groupBy("source_file").agg(
-        F.sum("_s").alias("rows_expected"), F.sum("_t").alias("rows_found"), F.sum("missing").alias("rows_missing"),
-        F.sum("surplus").alias("rows_surplus"),
+    _, stored = commit(differences, f"{root}/differences")
+
+    def per_file(rows: DataFrame, **counts: Column) -> DataFrame:
+        return rows.select("source_file", *[counts.get(c, none).alias(c) for c in REPORT_COUNTS])
+
+    one = F.lit(1).cast("long")
+    parts = per_file(source, rows_expected=one).unionByName(per_file(loaded, rows_found=one)).unionByName(
+        per_file(read_table(spark, stored, differences.schema), rows_missing=F.col("missing"), rows_surplus=F.col("surplus"))
     )
+    report = parts.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in REPORT_COUNTS])
     complete = (F.col("rows_missing") == 0) & (F.col("rows_surplus") == 0)
     commit(report.withColumn("status", F.when(complete, "complete").otherwise("differs")), f"{root}/report")
-    return current(source.sparkSession, f"{root}/report")
+    return current(spark, f"{root}/report")
 
 
 # --- unusual trips ---------------------------------------------------------------

@@ -14,6 +14,7 @@ from strata.operators.ordering import running_sum
 from strata.plans import jobs_dashboard, raw_tables, rental, rental_changes, taxi_checks, taxi_warehouse
 from strata.sinks.deliveries import DeliveredFiles
 from strata.sinks.deltas import DeltaTable
+from strata.sinks.tables import current
 from strata.sources.staged import Stage, load_checked_files, load_staged_files
 from strata.streaming.loads import stream_csv_trip_load
 from tests.oracle import duck, rows_of_duck, rows_of_spark, same_rows
@@ -210,6 +211,29 @@ def test_reconciliation_counts_copies(spark, tmp_path):
     assert rows_of(report) == [("a", 3, 3, 1, 1, "differs"), ("b", 1, 1, 0, 0, "complete"), ("c", 1, 0, 1, 0, "differs")]
 
 
+def test_reconciliation_reads_whole_rows_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(n):
+        read.add(1)
+        return n
+
+    schema = "n int, source_file string"
+    source = spark.createDataFrame([(1, "a"), (1, "a"), (None, None), (2, None)], schema).withColumn("n", F.udf(counted, "int")("n"))
+    loaded = spark.createDataFrame([(1, "a"), (1, "a"), (None, None), (None, None), (5, "d")], schema)
+    report = taxi_checks.reconcile_load(source, loaded, str(tmp_path))
+    assert rows_of(report) == [("a", 2, 2, 0, 0, "complete"), ("d", 0, 1, 0, 1, "differs"), (None, 2, 2, 1, 1, "differs")]
+    assert rows_of(current(spark, f"{tmp_path}/differences")) == [(2, None, 1, 0), (5, "d", 0, 1), (None, None, 0, 1)]
+    assert read.value == 4
+
+
+def test_reconciliation_of_equal_tables_finds_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], "n int, source_file string")
+    assert rows_of(taxi_checks.reconcile_load(rows, rows, f"{tmp_path}/same")) == [("a", 2, 2, 0, 0, "complete"), ("b", 1, 1, 0, 0, "complete")]
+    assert current(spark, f"{tmp_path}/same/differences").count() == 0
+    assert taxi_checks.reconcile_load(rows.limit(0), rows.limit(0), f"{tmp_path}/none").count() == 0
+
+
 def test_dashboard_without_postings(spark, sf0001):
     none = spark.read.parquet(f"{sf0001}/job_postings.parquet").limit(0)
     assert [r["postings"] for r in jobs_dashboard.dashboard_figures(none).collect()] == [0]
